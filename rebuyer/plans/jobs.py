@@ -8,14 +8,20 @@ return the stored table read back.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rebuyer.functions import expressions as ex
-from rebuyer.operators import activity, category, demographics, pair, seller, user
+from rebuyer.models.learners import FoldEnsemble, fit_select_scale
+from rebuyer.operators import activity, category, demographics, metrics, pair, selection, seller, user
 from rebuyer.plans import features as feat
-from rebuyer.session import work_dir
+from rebuyer.plans import training
+from rebuyer.session import checkpoint_root, work_dir
+from rebuyer.sources import sinks
+from rebuyer.sources.staging import path_exists, write_marker
 from rebuyer.sources.tables import candidates, read_table
 
 
@@ -303,3 +309,187 @@ def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's 31 features as one ARRAY<DOUBLE>, NULL as 0.0."""
     df = training_features(spark, data_dir)
     return df.select("user_id", "seller_id", "label", ex.feature_array().alias("features"))
+
+
+# Selection, folds and metrics ----------------------------------------------
+
+
+def chi2_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-squared score of each of the 31 features on the training table."""
+    return selection.chi2_scores(training_features(spark, data_dir))
+
+
+def select_k_best(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 23 features with the highest chi-squared scores."""
+    return selection.select_k_best(selection.chi2_scores(training_features(spark, data_dir)))
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population deviation of each feature on the training table."""
+    return selection.standardize(training_features(spark, data_dir))
+
+
+def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five label-stratified folds of the labelled pairs in key order."""
+    (pairs,) = _read(spark, data_dir, "train_pairs")
+    return selection.stratified_folds(pairs)
+
+
+def chi2_scores_per_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chi-squared scores on each fold's training part."""
+    (pairs,) = _read(spark, data_dir, "train_pairs")
+    return selection.chi2_scores_per_fold(training.with_folds(training_features(spark, data_dir), pairs))
+
+
+def select_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected, standardised model inputs of training and scoring pairs,
+    with statistics from training rows only."""
+    train = training_features(spark, data_dir)
+    test = scoring_features(spark, data_dir)
+    stage = fit_select_scale(train)
+    both = train.withColumn("role", F.lit("train")).unionByName(
+        test.withColumn("role", F.lit("test")).withColumn("label", F.lit(None).cast("int"))
+    )
+    return stage.transform(both).select("user_id", "seller_id", "role", "label", "features")
+
+
+def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    holdout, pairs = _read(spark, data_dir, "holdout_scores", "train_pairs")
+    return metrics.labelled_scores(holdout, pairs)
+
+
+def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """tn, fp, fn, tp of each model in each fold at the 0.5 cut."""
+    return metrics.confusion_counts(metrics.stack_models(_holdout(spark, data_dir)))
+
+
+def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curve points of each model in each fold."""
+    return metrics.roc_points(metrics.stack_models(_holdout(spark, data_dir)))
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under the ROC curve of each model in each fold."""
+    return metrics.roc_auc(metrics.stack_models(_holdout(spark, data_dir)))
+
+
+def blend_oof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out AUC of the blended score per fold."""
+    return metrics.blend_oof(_holdout(spark, data_dir))
+
+
+def fold_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean probability of each model family over its five fold models."""
+    (scores,) = _read(spark, data_dir, "fold_scores")
+    return metrics.fold_average(scores)
+
+
+def blend_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blended score and rounded label per scoring pair."""
+    (scores,) = _read(spark, data_dir, "fold_scores")
+    return metrics.blend_predict(scores)
+
+
+def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blended label on each scoring row, matched by key."""
+    pairs, scores = _read(spark, data_dir, "test_pairs", "fold_scores")
+    return metrics.attach_predictions(pairs, metrics.blend_predict(scores)).select("user_id", "seller_id", "label")
+
+
+def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blend given fold scores into labels and write the submission CSV;
+    returns the file read back."""
+    pairs, scores = _read(spark, data_dir, "test_pairs", "fold_scores")
+    out = metrics.attach_predictions(pairs, metrics.blend_predict(scores))
+    return sinks.write_predictions(out, os.path.join(work_dir(spark, "rebuyer", "write_predictions"), "csv"))
+
+
+# Learners and the fold ensemble ---------------------------------------------
+
+ENSEMBLE_LAYOUT = "fold-ensemble-v1"
+
+
+def _ensemble_dir(spark: SparkSession, data_dir: str) -> str:
+    key = hashlib.sha1(f"{ENSEMBLE_LAYOUT}:{os.path.abspath(data_dir)}".encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_root(spark), "rebuyer", "ensembles", key)
+
+
+def fit_and_save_ensemble(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Train the fold ensemble on the training table of ``data_dir``, save
+    selector-scaler and ten models under ``path``, and return the stored
+    per-fold evaluation."""
+    (pairs,) = _read(spark, data_dir, "train_pairs")
+    result = training.train_ensemble(training_features(spark, data_dir), pairs)
+    result.ensemble.save(os.path.join(path, "models"))
+    result.metrics.write.mode("overwrite").parquet(os.path.join(path, "metrics"))
+    result.holdout.write.mode("overwrite").parquet(os.path.join(path, "holdout"))
+    write_marker(spark, os.path.join(path, "_COMPLETE"))
+    return spark.read.parquet(os.path.join(path, "metrics"))
+
+
+def saved_ensemble(spark: SparkSession, data_dir: str) -> tuple[FoldEnsemble, str]:
+    """The saved ensemble of ``data_dir``, trained first if there is none."""
+    path = _ensemble_dir(spark, data_dir)
+    if not path_exists(spark, os.path.join(path, "_COMPLETE")):
+        fit_and_save_ensemble(spark, data_dir, path)
+    return FoldEnsemble.load(os.path.join(path, "models")), path
+
+
+def train_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Select, scale, cross-validate both learners over five folds, save the
+    ten models, and report held-out rows, positives and AUC per fold and
+    model."""
+    return fit_and_save_ensemble(spark, data_dir, _ensemble_dir(spark, data_dir))
+
+
+def predict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the pairs to be scored with the saved ensemble and write the
+    submission CSV; returns the file read back."""
+    ensemble, _ = saved_ensemble(spark, data_dir)
+    (pairs,) = _read(spark, data_dir, "test_pairs")
+    out = training.predict(ensemble, scoring_features(spark, data_dir), pairs)
+    return sinks.write_predictions(out, os.path.join(work_dir(spark, "rebuyer", "predict_pairs"), "csv"))
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blended scores of the test pairs from the ensemble in memory and from
+    its saved copy loaded in a new session; both must agree exactly."""
+    (pairs,) = _read(spark, data_dir, "train_pairs")
+    result = training.train_ensemble(training_features(spark, data_dir), pairs)
+    path = os.path.join(work_dir(spark, "rebuyer", "model_roundtrip"), "models")
+    result.ensemble.save(path)
+    scoring = scoring_features(spark, data_dir)
+    before = result.ensemble.score(scoring).select("user_id", "seller_id", F.col("score").alias("score_before"))
+    other = spark.newSession()
+    reloaded = FoldEnsemble.load(path)
+    after = reloaded.score(other.read.parquet(*scoring.inputFiles())).select(
+        "user_id", "seller_id", F.col("score").alias("score_after")
+    )
+    after_path = os.path.join(os.path.dirname(path), "scores_after")
+    after.write.mode("overwrite").parquet(after_path)
+    return before.join(spark.read.parquet(after_path), ["user_id", "seller_id"], "full")
+
+
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled pair's held-out score from each learner."""
+    _, path = saved_ensemble(spark, data_dir)
+    return spark.read.parquet(os.path.join(path, "holdout")).select(
+        "user_id", "seller_id", "fold", "label", "svm_score", "rf_score"
+    )
+
+
+def cross_validate_fold_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out quality with selection and scaling refitted in each fold."""
+    (pairs,) = _read(spark, data_dir, "train_pairs")
+    return training.cross_validate_fold_selection(training_features(spark, data_dir), pairs)
+
+
+def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 60-tree forest fitted on all labelled pairs, scoring the test pairs."""
+    return training.single_model_scores(training_features(spark, data_dir), scoring_features(spark, data_dir), "rf")
+
+
+def kernel_svm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calibrated kernel SVM fitted on all labelled pairs, scoring the
+    test pairs."""
+    return training.single_model_scores(training_features(spark, data_dir), scoring_features(spark, data_dir), "svm")
