@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from rebuyer.functions import expressions as ex
 from rebuyer.models.learners import FoldEnsemble, fit_select_scale
-from rebuyer.operators import activity, category, demographics, metrics, pair, selection, seller, user
+from rebuyer.operators import activity, category, demographics, metrics, pair, quality, selection, seller, user
 from rebuyer.plans import features as feat
 from rebuyer.plans import training
 from rebuyer.session import checkpoint_root, work_dir
-from rebuyer.sources import sinks
+from rebuyer.sources import ingest, sinks, store
+from rebuyer.streaming import merge
 from rebuyer.sources.staging import path_exists, write_marker
-from rebuyer.sources.tables import candidates, read_table
+from rebuyer.sources.tables import candidates, read_table, table_path
 
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -493,3 +494,59 @@ def kernel_svm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calibrated kernel SVM fitted on all labelled pairs, scoring the
     test pairs."""
     return training.single_model_scores(training_features(spark, data_dir), scoring_features(spark, data_dir), "svm")
+
+
+# Ingestion, the grouped store and batch merges -----------------------------
+
+
+def ingest_user_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rows of the delivered log; invalid rows are quarantined."""
+    out = work_dir(spark, "rebuyer", "ingest_user_log")
+    return ingest.ingest_user_log(spark, table_path(data_dir, "user_log"), out)
+
+
+def ingest_user_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One agreed profile per shopper; conflicting shoppers are quarantined."""
+    out = work_dir(spark, "rebuyer", "ingest_user_info")
+    return ingest.ingest_user_info(spark, table_path(data_dir, "user_info"), out)
+
+
+def ingest_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checked candidate table of both pair files."""
+    out = work_dir(spark, "rebuyer", "ingest_pairs")
+    return ingest.ingest_pairs(spark, table_path(data_dir, "train_pairs"), table_path(data_dir, "test_pairs"), out)
+
+
+def partition_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the seller-, category- and shopper-grouped log; returns the
+    seller-grouped dataset read back."""
+    (log,) = _read(spark, data_dir, "user_log")
+    paths = store.partition_log(log, work_dir(spark, "rebuyer", "partition_log"))
+    return store.read_grouped(spark, paths["seller"])
+
+
+def scan_log_partition(spark: SparkSession, data_dir: str, seller_id: int = 3386) -> DataFrame:
+    """All rows of one seller, read from its group of the seller-grouped
+    store only."""
+    (log,) = _read(spark, data_dir, "user_log")
+    path = store.write_grouped(log, work_dir(spark, "rebuyer", "scan_log_partition"), "seller")
+    return store.scan_seller(spark, path, seller_id)
+
+
+def merge_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the log into a stored per-shopper activity table one month of
+    day codes at a time (then applies the first month again, which changes
+    nothing) and returns the final table."""
+    (log,) = _read(spark, data_dir, "user_log")
+    table = merge.ActivityTable(spark, work_dir(spark, "rebuyer", "merge_user_activity"))
+    month = F.floor(F.col("time_stamp") / 100)
+    applied = merge.apply_batches(table, log, month)
+    if applied:
+        table.merge(log.where(month == int(applied[0])), applied[0])
+    return table.current().select("user_id", *merge.COUNTS)
+
+
+def orphan_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates lacking purchases of the pair or a shopper profile."""
+    log, info, train, test = _read(spark, data_dir, "user_log", "user_info", "train_pairs", "test_pairs")
+    return quality.orphan_candidates(log, info, train, test)
