@@ -25,16 +25,6 @@ def sum_long(column: str | Column) -> Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast("bigint")
 
 
-def mode_of(value: str, votes: str) -> Column:
-    """Aggregate: value with the most votes, ties to the smallest value.
-
-    Works on pre-summed ``(value, votes)`` rows; rows with a NULL value must be
-    filtered out beforehand. ``min`` over a struct is an ordinary algebraic
-    aggregate, so it is partially aggregated before any shuffle.
-    """
-    return F.min(F.struct((-F.col(votes)).alias("neg_votes"), F.col(value).alias("value")))["value"]
-
-
 def pair_key(user: str = "user_id", seller: str = "seller_id") -> Column:
     """Exported text key: decimal user id, '+', decimal seller id."""
     return F.concat_ws("+", F.col(user).cast("string"), F.col(seller).cast("string"))

@@ -89,6 +89,14 @@ def user_days(pair_day: DataFrame) -> DataFrame:
     )
 
 
+def user_days_of_cube(cube: DataFrame) -> DataFrame:
+    """One row per (user, day) straight from the cube."""
+    return cube.groupBy("user_id", "time_stamp").agg(
+        F.max(F.col("purchases") > 0).alias("bought"),
+        F.max(F.col("clicks") > 0).alias("clicked"),
+    )
+
+
 def pair_purchase_days(log: DataFrame) -> DataFrame:
     """Every pair that purchased: purchase rows, distinct purchase days and
     whether it is a repeat pair (more than one day)."""

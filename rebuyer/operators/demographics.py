@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuyer.functions.expressions import mode_of
 from rebuyer.operators.activity import activity_cube, candidate_purchases, pair_days, pair_totals, purchases
 from rebuyer.sources.tables import profiles
 
@@ -26,12 +25,20 @@ def purchases_with_profile(log: DataFrame, user_info: DataFrame) -> DataFrame:
     )
 
 
-def weighted_mode(votes: DataFrame, key: str, value: str, weight: str, alias: str) -> DataFrame:
-    """(key, alias): the value with the largest summed weight per key, NULL
-    values ignored, ties to the smallest value. Keys without any non-NULL
-    value are absent."""
-    summed = votes.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.sum(weight).alias("votes"))
-    return summed.groupBy(key).agg(mode_of(value, "votes").cast("int").alias(alias))
+def weighted_modes(votes: DataFrame, key: str, weight: str, columns: dict[str, str]) -> DataFrame:
+    """Modes of several columns in one pass: the votes are stacked into
+    (key, column, value) rows, summed, and each column's mode is picked per
+    key (NULL values do not vote). Every key of ``votes`` gets a row, NULL
+    where a column has no votes."""
+    cells = F.array(*[F.struct(F.lit(c).alias("_attr"), F.col(c).cast("int").alias("_value")) for c in columns])
+    stacked = votes.select(key, weight, F.inline(cells))
+    summed = stacked.groupBy(key, "_attr", "_value").agg(F.sum(weight).alias("_votes"))
+    picks = []
+    for c, alias in columns.items():
+        vote = F.struct((-F.col("_votes")).alias("neg_votes"), F.col("_value").alias("value"))
+        chosen = F.when((F.col("_attr") == c) & F.col("_value").isNotNull(), vote)
+        picks.append(F.min(chosen)["value"].cast("int").alias(alias))
+    return summed.groupBy(key).agg(*picks)
 
 
 def seller_modes(totals: DataFrame, profile: DataFrame) -> DataFrame:
@@ -39,10 +46,7 @@ def seller_modes(totals: DataFrame, profile: DataFrame) -> DataFrame:
     per purchase row."""
     buyers = totals.where(F.col("purchases") > 0).select("user_id", "seller_id", "purchases")
     voted = buyers.join(profile, "user_id", "left")
-    age = weighted_mode(voted, "seller_id", "age_range", "purchases", "age_mode")
-    gender = weighted_mode(voted, "seller_id", "gender", "purchases", "gender_mode")
-    sellers = buyers.select("seller_id").distinct()
-    return sellers.join(age, "seller_id", "left").join(gender, "seller_id", "left")
+    return weighted_modes(voted, "seller_id", "purchases", {"age_range": "age_mode", "gender": "gender_mode"})
 
 
 def seller_demographic_mode(log: DataFrame, user_info: DataFrame) -> DataFrame:
@@ -94,10 +98,7 @@ def impute_seller_mode(log: DataFrame, user_info: DataFrame, candidates: DataFra
 def user_modes(imputed: DataFrame) -> DataFrame:
     """One row per user with imputed rows: modal imputed age and gender,
     weighted by purchase rows."""
-    users = imputed.select("user_id").distinct()
-    age = weighted_mode(imputed, "user_id", "age_range", "purchases", "age_mode")
-    gender = weighted_mode(imputed, "user_id", "gender", "purchases", "gender_mode")
-    return users.join(age, "user_id", "left").join(gender, "user_id", "left")
+    return weighted_modes(imputed, "user_id", "purchases", {"age_range": "age_mode", "gender": "gender_mode"})
 
 
 def user_demographic_mode(log: DataFrame, user_info: DataFrame, candidates: DataFrame) -> DataFrame:

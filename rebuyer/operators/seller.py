@@ -74,31 +74,35 @@ def top_sellers_by_repeat_buyers(log: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def item_sales_stats(cand_cube: DataFrame) -> DataFrame:
-    """Per seller: max, min and mean candidate purchases per item, over the
-    items with at least one candidate purchase."""
-    per_item = cand_cube.groupBy("seller_id", "item_id").agg(F.sum("purchases").alias("sales"))
+def item_stats(cand_cube: DataFrame) -> DataFrame:
+    """Per seller, over its items with at least one candidate purchase: max,
+    min and mean candidate purchases per item, and max, min and mean number
+    of users buying the item on more than one day (zeros included). One
+    aggregation chain serves both."""
+    user_item = cand_cube.groupBy("seller_id", "item_id", "user_id").agg(
+        F.sum("purchases").alias("sales"), F.countDistinct("time_stamp").alias("days")
+    )
+    per_item = user_item.groupBy("seller_id", "item_id").agg(
+        F.sum("sales").alias("sales"), count_where(F.col("days") > 1).alias("repeat")
+    )
     return per_item.groupBy("seller_id").agg(
         F.max("sales").cast("bigint").alias("sales_max"),
         F.min("sales").cast("bigint").alias("sales_min"),
         F.avg("sales").alias("sales_mean"),
-    )
-
-
-def item_repeat_stats(cand_cube: DataFrame) -> DataFrame:
-    """Per seller: max, min and mean over its candidate-purchased items of the
-    users buying that item on more than one day (zeros included)."""
-    user_item_days = cand_cube.groupBy("seller_id", "item_id", "user_id").agg(
-        F.countDistinct("time_stamp").alias("days")
-    )
-    per_item = user_item_days.groupBy("seller_id", "item_id").agg(count_where(F.col("days") > 1).alias("repeat"))
-    return per_item.groupBy("seller_id").agg(
         F.max("repeat").cast("bigint").alias("repeat_max"),
         F.min("repeat").cast("bigint").alias("repeat_min"),
         F.avg("repeat").alias("repeat_mean"),
     )
 
 
+def item_sales_stats(cand_cube: DataFrame) -> DataFrame:
+    return item_stats(cand_cube).select("seller_id", "sales_max", "sales_min", "sales_mean")
+
+
+def item_repeat_stats(cand_cube: DataFrame) -> DataFrame:
+    return item_stats(cand_cube).select("seller_id", "repeat_max", "repeat_min", "repeat_mean")
+
+
 def seller_item_sales_stats(log: DataFrame, candidates: DataFrame) -> DataFrame:
     return item_sales_stats(candidate_cube(activity_cube(log), candidates))
 

@@ -15,11 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuyer.operators.activity import activity_cube, candidate_cube, pair_days, pair_totals, user_days
+from rebuyer.operators.activity import activity_cube, candidate_cube, pair_days, pair_totals, user_days_of_cube
 from rebuyer.operators.category import category_keys
 from rebuyer.operators.demographics import imputed_pairs, resolve_demographics, seller_modes, user_modes
-from rebuyer.operators.pair import pair_activity_all_actions, pair_activity_coded, pair_category_stats
-from rebuyer.operators.seller import item_repeat_stats, item_sales_stats, seller_counts
+from rebuyer.operators.pair import pair_category_stats
+from rebuyer.operators.seller import item_stats, seller_counts
 from rebuyer.operators.user import user_activity
 from rebuyer.schemas import FEATURES, SELLER_PAIR_FEATURES, USER_FEATURES
 from rebuyer.sources.staging import stage
@@ -52,7 +52,7 @@ class FeatureTables:
 
     def users(self) -> DataFrame:
         """user_id plus the six activity features of every user in the log."""
-        return user_activity(self.totals, user_days(self.pair_day)).select(
+        return user_activity(self.totals, user_days_of_cube(self.cube)).select(
             "user_id",
             F.col("buy_days").alias("user_buy_days"),
             F.col("repeat_sellers").alias("user_repeat_sellers"),
@@ -87,32 +87,33 @@ class FeatureTables:
         )
 
     def item_stats(self) -> DataFrame:
-        ccube = candidate_cube(self.cube, self.pop)
-        sales = item_sales_stats(ccube).select(
+        return item_stats(candidate_cube(self.cube, self.pop)).select(
             "seller_id",
             F.col("sales_max").alias("item_sales_max"),
             F.col("sales_min").alias("item_sales_min"),
             F.col("sales_mean").alias("item_sales_mean"),
-        )
-        repeat = item_repeat_stats(ccube).select(
-            "seller_id",
             F.col("repeat_max").alias("item_repeat_max"),
             F.col("repeat_min").alias("item_repeat_min"),
             F.col("repeat_mean").alias("item_repeat_mean"),
         )
-        return sales.join(repeat, "seller_id", "full")
 
-    def pair_activity(self, cand: DataFrame, scope: str) -> DataFrame:
+    def pair_columns(self, scope: str) -> DataFrame:
+        """The pair's four activity columns from the pair totals."""
         if scope == "coded":
-            return pair_activity_coded(self.totals, cand)
-        return pair_activity_all_actions(self.totals, cand).select(
-            "user_id",
-            "seller_id",
-            F.col("click_days").alias("pair_buy_days"),
-            F.col("favourites").alias("pair_favs"),
-            F.col("carts").alias("pair_carts"),
-            F.col("purchases").alias("pair_buys"),
-        )
+            cols = [
+                F.col("buy_days").alias("pair_buy_days"),
+                F.lit(0).cast("bigint").alias("pair_favs"),
+                F.lit(0).cast("bigint").alias("pair_carts"),
+                F.col("purchases").alias("pair_buys"),
+            ]
+        else:
+            cols = [
+                F.col("click_days").alias("pair_buy_days"),
+                F.col("favourites").alias("pair_favs"),
+                F.col("carts").alias("pair_carts"),
+                F.col("purchases").alias("pair_buys"),
+            ]
+        return self.totals.select("user_id", "seller_id", *cols)
 
     def pair_category(self) -> DataFrame:
         return pair_category_stats(category_keys(self.cube, self.pop)).select(
@@ -132,7 +133,7 @@ class FeatureTables:
         if scope not in PAIR_SCOPES:
             raise ValueError(f"pair scope must be one of {PAIR_SCOPES}")
         keyed = (
-            cand.join(self.pair_activity(cand.select("user_id", "seller_id"), scope), ["user_id", "seller_id"], "left")
+            cand.join(self.pair_columns(scope), ["user_id", "seller_id"], "left")
             .join(self.pair_category(), ["user_id", "seller_id"], "left")
             .join(self.sellers(), "seller_id", "left")
             .join(self.item_stats(), "seller_id", "left")

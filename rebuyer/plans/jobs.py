@@ -420,10 +420,9 @@ def fit_and_save_ensemble(spark: SparkSession, data_dir: str, path: str) -> Data
     selector-scaler and ten models under ``path``, and return the stored
     per-fold evaluation."""
     (pairs,) = _read(spark, data_dir, "train_pairs")
-    result = training.train_ensemble(training_features(spark, data_dir), pairs)
+    result = training.train_ensemble(training_features(spark, data_dir), pairs, store_dir=path)
     result.ensemble.save(os.path.join(path, "models"))
     result.metrics.write.mode("overwrite").parquet(os.path.join(path, "metrics"))
-    result.holdout.write.mode("overwrite").parquet(os.path.join(path, "holdout"))
     write_marker(spark, os.path.join(path, "_COMPLETE"))
     return spark.read.parquet(os.path.join(path, "metrics"))
 
@@ -456,8 +455,9 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blended scores of the test pairs from the ensemble in memory and from
     its saved copy loaded in a new session; both must agree exactly."""
     (pairs,) = _read(spark, data_dir, "train_pairs")
-    result = training.train_ensemble(training_features(spark, data_dir), pairs)
-    path = os.path.join(work_dir(spark, "rebuyer", "model_roundtrip"), "models")
+    folder = work_dir(spark, "rebuyer", "model_roundtrip")
+    result = training.train_ensemble(training_features(spark, data_dir), pairs, store_dir=folder)
+    path = os.path.join(folder, "models")
     result.ensemble.save(path)
     scoring = scoring_features(spark, data_dir)
     before = result.ensemble.score(scoring).select("user_id", "seller_id", F.col("score").alias("score_before"))
@@ -482,7 +482,8 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_fold_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out quality with selection and scaling refitted in each fold."""
     (pairs,) = _read(spark, data_dir, "train_pairs")
-    return training.cross_validate_fold_selection(training_features(spark, data_dir), pairs)
+    folder = work_dir(spark, "rebuyer", "cross_validate_fold_selection")
+    return training.cross_validate_fold_selection(training_features(spark, data_dir), pairs, store_dir=folder)
 
 
 def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
