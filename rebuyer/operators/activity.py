@@ -11,6 +11,8 @@ are again partial aggregates of the level below.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +48,14 @@ def lookup_entity(log: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def activity_cube(log: DataFrame) -> DataFrame:
     """One row per (user, seller, item, category, day) with a count per action
-    and a count of rows with any other code. brand_id is ignored."""
-    return log.groupBy(*CUBE_KEY).agg(
+    and a count of rows with any other code. brand_id is ignored.
+
+    The key columns are never NULL in the log; stating it once here means
+    no later join infers a different not-null filter below the aggregate,
+    so every branch sees the same cube subplan and Spark computes it once
+    (one scan, one exchange, reused)."""
+    keys_known = functools.reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in CUBE_KEY])
+    return log.where(keys_known).groupBy(*CUBE_KEY).agg(
         count_where(is_action(CLICK)).alias("clicks"),
         count_where(is_action(CART)).alias("carts"),
         count_where(is_action(PURCHASE)).alias("purchases"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebuyer.operators.activity import activity_cube, pair_days, pair_totals
-from rebuyer.operators.category import category_keys
+from rebuyer.operators.category import CANDIDATE_PURCHASES_CTE, CATEGORY_STATS_CTE, ITEM_SHARE_CTE, category_keys
 
 
 def _zero(col: str) -> F.Column:
@@ -95,3 +95,21 @@ SELECT c.user_id, c.seller_id, CAST(coalesce(a.click_days, 0) AS BIGINT) AS clic
        CAST(coalesce(a.purchases, 0) AS BIGINT) AS purchases
 FROM cand c LEFT JOIN a ON c.user_id = a.user_id AND c.seller_id = a.seller_id
 """
+
+_PAIR_KEYS_SQL = f"""
+WITH {CANDIDATE_PURCHASES_CTE}, {CATEGORY_STATS_CTE}, {ITEM_SHARE_CTE},
+keys AS (SELECT DISTINCT user_id, seller_id, item_id, cat_id FROM cand_buys),
+per_pair AS (
+  SELECT k.user_id, k.seller_id, max(s.share) AS share_max, min(s.share) AS share_min, avg(s.share) AS share_mean,
+         CAST(max(c.n_sellers) AS BIGINT) AS cat_sellers_max, CAST(max(c.repeat_buyers) AS BIGINT) AS cat_repeat_buyers_max,
+         CAST(max(c.sales) AS BIGINT) AS cat_sales_max
+  FROM keys k
+  JOIN item_share s ON k.cat_id = s.cat_id AND k.seller_id = s.seller_id AND k.item_id = s.item_id
+  JOIN cat_stats c ON k.cat_id = c.cat_id
+  GROUP BY k.user_id, k.seller_id)
+"""
+
+PAIR_SHARE_STATS_SQL = f"{_PAIR_KEYS_SQL} SELECT user_id, seller_id, share_max, share_min, share_mean FROM per_pair"
+PAIR_CATEGORY_MAX_SQL = (
+    f"{_PAIR_KEYS_SQL} SELECT user_id, seller_id, cat_sellers_max, cat_repeat_buyers_max, cat_sales_max FROM per_pair"
+)

@@ -22,8 +22,8 @@ from rebuyer.plans import training
 from rebuyer.session import checkpoint_root, work_dir
 from rebuyer.sources import ingest, sinks, store
 from rebuyer.streaming import merge
-from rebuyer.sources.staging import path_exists, write_marker
-from rebuyer.sources.tables import candidates, read_table, table_path
+from rebuyer.sources.staging import path_exists, stage, write_marker
+from rebuyer.sources.tables import candidates, profiles, read_table, table_path
 
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -34,6 +34,19 @@ def _stage_dir(spark: SparkSession, job: str) -> str:
     return work_dir(spark, "rebuyer", job, "stage")
 
 
+def _staged_cube(spark: SparkSession, log: DataFrame, job: str) -> tuple[DataFrame, str]:
+    """The activity cube written once for a job whose plan uses it in
+    several branches, so the log is scanned and shuffled once."""
+    folder = _stage_dir(spark, job)
+    return stage(activity.activity_cube(log), folder, "activity_cube"), folder
+
+
+def _staged_totals(spark: SparkSession, log: DataFrame, job: str) -> tuple[DataFrame, DataFrame]:
+    """The staged cube and the pair totals staged from it."""
+    cube, folder = _staged_cube(spark, log, job)
+    return cube, stage(activity.pair_totals(activity.pair_days(cube)), folder, "pair_totals")
+
+
 # Row selections -------------------------------------------------------------
 
 
@@ -94,22 +107,26 @@ def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_seller_count(spark: SparkSession, data_dir: str) -> DataFrame:
     (log,) = _read(spark, data_dir, "user_log")
-    return category.category_seller_count(log)
+    cube, _ = _staged_cube(spark, log, "category_seller_count")
+    return category.category_stats(cube).select("cat_id", "n_sellers")
 
 
 def category_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     (log,) = _read(spark, data_dir, "user_log")
-    return category.category_repeat_buyers(log)
+    cube, _ = _staged_cube(spark, log, "category_repeat_buyers")
+    return category.category_stats(cube).select("cat_id", "repeat_buyers")
 
 
 def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     (log,) = _read(spark, data_dir, "user_log")
-    return category.category_sales(log)
+    cube, _ = _staged_cube(spark, log, "category_sales")
+    return category.category_stats(cube).select("cat_id", "sales")
 
 
 def active_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     (log,) = _read(spark, data_dir, "user_log")
-    return category.active_categories(log)
+    cube, _ = _staged_cube(spark, log, "active_categories")
+    return category.category_stats(cube).where(F.col("sales") > 0).select("cat_id")
 
 
 def item_candidate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,12 +136,14 @@ def item_candidate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
-    return category.item_category_share(log, pairs)
+    cube, _ = _staged_cube(spark, log, "item_category_share")
+    return category.item_shares(activity.candidate_cube(cube, pairs), category.category_stats(cube))
 
 
 def category_features(spark: SparkSession, data_dir: str) -> DataFrame:
     log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
-    return category.category_features(log, pairs)
+    cube, _ = _staged_cube(spark, log, "category_features")
+    return category.category_keys(cube, pairs)
 
 
 # Seller statistics ----------------------------------------------------------
@@ -172,7 +191,7 @@ def seller_demographic_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_features(spark: SparkSession, data_dir: str) -> DataFrame:
     log, info = _read(spark, data_dir, "user_log", "user_info")
-    return feat.seller_features(log, info)
+    return feat.seller_features(log, info, stage_dir=_stage_dir(spark, "seller_features"))
 
 
 # Pair statistics ------------------------------------------------------------
@@ -190,12 +209,14 @@ def pair_activity_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_share_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
-    return pair.pair_share_stats(log, pairs)
+    cube, _ = _staged_cube(spark, log, "pair_share_stats")
+    return pair.pair_category_stats(category.category_keys(cube, pairs)).select("user_id", "seller_id", "share_max", "share_min", "share_mean")
 
 
 def pair_category_max(spark: SparkSession, data_dir: str) -> DataFrame:
     log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
-    return pair.pair_category_max(log, pairs)
+    cube, _ = _staged_cube(spark, log, "pair_category_max")
+    return pair.pair_category_stats(category.category_keys(cube, pairs)).select("user_id", "seller_id", "cat_sellers_max", "cat_repeat_buyers_max", "cat_sales_max")
 
 
 # Shopper statistics ---------------------------------------------------------
@@ -203,17 +224,20 @@ def pair_category_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     (log,) = _read(spark, data_dir, "user_log")
-    return user.user_action_counts(log)
+    cube, totals = _staged_totals(spark, log, "user_action_counts")
+    return user.user_activity(totals, activity.user_days_of_cube(cube)).select("user_id", "purchases", "favourites", "carts", "clicks")
 
 
 def user_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
     (log,) = _read(spark, data_dir, "user_log")
-    return user.user_active_days(log)
+    cube, totals = _staged_totals(spark, log, "user_active_days")
+    return user.user_activity(totals, activity.user_days_of_cube(cube)).select("user_id", "buy_days", "click_days")
 
 
 def user_repeat_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     (log,) = _read(spark, data_dir, "user_log")
-    return user.user_repeat_sellers(log)
+    cube, totals = _staged_totals(spark, log, "user_repeat_sellers")
+    return user.user_activity(totals, activity.user_days_of_cube(cube)).select("user_id", "repeat_sellers")
 
 
 def purchases_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,19 +250,29 @@ def impute_seller_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return demographics.impute_seller_mode(log, info, pairs)
 
 
-def user_demographic_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def _demographic_tables(spark: SparkSession, data_dir: str, job: str):
     log, info, pairs = _read(spark, data_dir, "user_log", "user_info", "train_pairs")
-    return demographics.user_demographic_mode(log, info, pairs)
+    _, totals = _staged_totals(spark, log, job)
+    profile = profiles(info)
+    modes = demographics.user_modes(
+        demographics.imputed_pairs(totals, pairs, profile, demographics.seller_modes(totals, profile))
+    )
+    return totals, profile, modes
+
+
+def user_demographic_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, modes = _demographic_tables(spark, data_dir, "user_demographic_mode")
+    return modes
 
 
 def resolve_user_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    log, info, pairs = _read(spark, data_dir, "user_log", "user_info", "train_pairs")
-    return demographics.resolve_user_demographics(log, info, pairs)
+    totals, profile, modes = _demographic_tables(spark, data_dir, "resolve_user_demographics")
+    return demographics.resolve_demographics(totals.select("user_id").distinct(), modes, profile)
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     log, info, pairs = _read(spark, data_dir, "user_log", "user_info", "train_pairs")
-    return feat.user_features(log, info, pairs)
+    return feat.user_features(log, info, pairs, stage_dir=_stage_dir(spark, "user_features"))
 
 
 # Feature tables -------------------------------------------------------------

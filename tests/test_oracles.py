@@ -39,6 +39,8 @@ CASES = {
     "seller_features": (jobs.seller_features, feature_sql.SELLER_FEATURES_SQL),
     "pair_activity": (jobs.pair_activity, pair.PAIR_ACTIVITY_SQL),
     "pair_activity_all": (jobs.pair_activity_all, pair.PAIR_ACTIVITY_ALL_SQL),
+    "pair_share_stats": (jobs.pair_share_stats, pair.PAIR_SHARE_STATS_SQL),
+    "pair_category_max": (jobs.pair_category_max, pair.PAIR_CATEGORY_MAX_SQL),
     "user_action_counts": (jobs.user_action_counts, user.USER_ACTION_COUNTS_SQL),
     "user_active_days": (jobs.user_active_days, user.USER_ACTIVE_DAYS_SQL),
     "user_repeat_sellers": (jobs.user_repeat_sellers, user.USER_REPEAT_SELLERS_SQL),

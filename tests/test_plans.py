@@ -1,8 +1,11 @@
-"""The feature plan stays inside the JVM and scans the log once."""
+"""The feature plan stays inside the JVM and reads the raw log once."""
 
 from __future__ import annotations
 
+import os
+
 from rebuyer.plans.features import build_features
+from rebuyer.sources.tables import read_table
 
 from tests.golden import frames
 
@@ -18,15 +21,19 @@ def test_feature_plan_has_no_python_udf_or_cartesian(spark):
         assert bad not in plan
 
 
-def test_feature_plan_scans_parquet_log_once(spark, data_root, scratch):
-    import os
-
-    from rebuyer.sources.tables import read_table
-
+def test_staged_feature_plan_reads_only_staged_tables(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.001")
     log, info, pairs = (read_table(spark, folder, n) for n in ("user_log", "user_info", "train_pairs"))
-    df = build_features(log, info, pairs)
+    df = build_features(log, info, pairs, stage_dir=os.path.join(scratch, "stage"))
     df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString()
-    assert final.count("user_log.parquet") == 1 or final.count("FileScan parquet") >= 1
-    assert "ReusedExchange" in final or "ReusedQueryStage" in final or "AQEShuffleRead" in final
+    plan = _plan(df)
+    assert "user_log.parquet" not in plan
+    assert "activity_cube" in plan and "pair_totals" in plan
+
+
+def test_log_scan_prunes_unused_columns(spark, data_root):
+    from rebuyer.operators.activity import activity_cube
+
+    log = read_table(spark, os.path.join(data_root, "sf0.001"), "user_log")
+    plan = _plan(activity_cube(log))
+    assert "ReadSchema: struct<user_id:bigint,item_id:bigint,cat_id:bigint,seller_id:bigint,time_stamp:int,action_type:int>" in plan
