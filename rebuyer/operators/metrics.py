@@ -102,6 +102,31 @@ def blend_oof(scored: DataFrame) -> DataFrame:
     return evaluate_folds(stacked).select("fold", "n_rows", "n_positive", "auc")
 
 
+def holdout_calibration(scored: DataFrame, n_bins: int = 10) -> DataFrame:
+    """Reliability table of the blended held-out score: scores cut into
+    n_bins equal-width bins of [0, 1]; per bin the rows, positives, mean
+    score and observed positive rate. Calibrated scores have a mean score
+    close to the observed rate in every bin."""
+    blend = (F.col("svm_score") + F.col("rf_score")) / 2
+    binned = scored.select(
+        F.least(F.floor(blend * n_bins), F.lit(n_bins - 1)).cast("int").alias("bin"), blend.alias("score"), "label"
+    )
+    return binned.groupBy("bin").agg(
+        F.count("*").cast("bigint").alias("n_rows"),
+        count_where(F.col("label") == 1).cast("bigint").alias("n_positive"),
+        F.avg("score").alias("mean_score"),
+        F.avg((F.col("label") == 1).cast("double")).alias("observed_rate"),
+    ).select(
+        "bin",
+        (F.col("bin") / F.lit(float(n_bins))).alias("bin_low"),
+        ((F.col("bin") + 1) / F.lit(float(n_bins))).alias("bin_high"),
+        "n_rows",
+        "n_positive",
+        "mean_score",
+        "observed_rate",
+    )
+
+
 def fold_average(fold_scores: DataFrame) -> DataFrame:
     """Per scoring pair: the mean probability of each model family over its
     fold models, and the number of models."""
@@ -204,3 +229,14 @@ WITH b AS ({BLEND_PREDICT_SQL})
 SELECT t.user_id, t.seller_id, b.label, b.score FROM test_pairs t
 LEFT JOIN b ON t.user_id = b.user_id AND t.seller_id = b.seller_id
 """
+
+HOLDOUT_CALIBRATION_SQL = """
+WITH lab AS (SELECT user_id, seller_id, max(label) AS label FROM train_pairs GROUP BY user_id, seller_id),
+b AS (SELECT (h.svm_score + h.rf_score) / 2 AS score, l.label FROM holdout_scores h
+      JOIN lab l ON h.user_id = l.user_id AND h.seller_id = l.seller_id),
+k AS (SELECT CAST(least(floor(score * 10), 9) AS INTEGER) AS bin, score, label FROM b)
+SELECT bin, CAST(bin AS DOUBLE) / 10 AS bin_low, CAST(bin + 1 AS DOUBLE) / 10 AS bin_high,
+       CAST(count(*) AS BIGINT) AS n_rows, CAST(count_if(label = 1) AS BIGINT) AS n_positive, avg(score) AS mean_score,
+       avg(CASE WHEN label = 1 THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END) AS observed_rate
+FROM k GROUP BY bin
+"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from rebuyer.plans import training
 from rebuyer.session import checkpoint_root, work_dir
 from rebuyer.sources import ingest, sinks, store
 from rebuyer.streaming import merge
-from rebuyer.sources.staging import path_exists, stage, write_marker
+from rebuyer.sources.staging import list_folders, path_exists, stage, write_marker
 from rebuyer.sources.tables import candidates, profiles, read_table, table_path
 
 
@@ -413,6 +415,11 @@ def blend_oof(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.blend_oof(_holdout(spark, data_dir))
 
 
+def holdout_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability table of the blended held-out scores in ten bins."""
+    return metrics.holdout_calibration(_holdout(spark, data_dir))
+
+
 def fold_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean probability of each model family over its five fold models."""
     (scores,) = _read(spark, data_dir, "fold_scores")
@@ -441,31 +448,43 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Learners and the fold ensemble ---------------------------------------------
 
-ENSEMBLE_LAYOUT = "fold-ensemble-v1"
+ENSEMBLE_LAYOUT = "fold-ensemble-v2"
 
 
-def _ensemble_dir(spark: SparkSession, data_dir: str) -> str:
+def _ensemble_root(spark: SparkSession, data_dir: str) -> str:
+    """Folder holding every saved training run for ``data_dir``."""
     key = hashlib.sha1(f"{ENSEMBLE_LAYOUT}:{os.path.abspath(data_dir)}".encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "rebuyer", "ensembles", key)
 
 
-def fit_and_save_ensemble(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Train the fold ensemble on the training table of ``data_dir``, save
-    selector-scaler and ten models under ``path``, and return the stored
-    per-fold evaluation."""
+def fit_and_save_ensemble(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """Train the fold ensemble on the training table of ``data_dir`` and save
+    selector-scaler, ten models, held-out scores and per-fold evaluation in a
+    new run folder (earlier runs are left as they are); returns the stored
+    evaluation and the run folder."""
+    run = time.strftime("%Y%m%d-%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    path = os.path.join(_ensemble_root(spark, data_dir), run)
     (pairs,) = _read(spark, data_dir, "train_pairs")
     result = training.train_ensemble(training_features(spark, data_dir), pairs, store_dir=path)
     result.ensemble.save(os.path.join(path, "models"))
     result.metrics.write.mode("overwrite").parquet(os.path.join(path, "metrics"))
     write_marker(spark, os.path.join(path, "_COMPLETE"))
-    return spark.read.parquet(os.path.join(path, "metrics"))
+    return spark.read.parquet(os.path.join(path, "metrics")), path
+
+
+def _latest_run(spark: SparkSession, root: str) -> str | None:
+    if not path_exists(spark, root):
+        return None
+    runs = sorted(p for p in list_folders(spark, root) if path_exists(spark, os.path.join(root, p, "_COMPLETE")))
+    return os.path.join(root, runs[-1]) if runs else None
 
 
 def saved_ensemble(spark: SparkSession, data_dir: str) -> tuple[FoldEnsemble, str]:
-    """The saved ensemble of ``data_dir``, trained first if there is none."""
-    path = _ensemble_dir(spark, data_dir)
-    if not path_exists(spark, os.path.join(path, "_COMPLETE")):
-        fit_and_save_ensemble(spark, data_dir, path)
+    """The newest complete saved ensemble of ``data_dir``, trained first if
+    there is none."""
+    path = _latest_run(spark, _ensemble_root(spark, data_dir))
+    if path is None:
+        _, path = fit_and_save_ensemble(spark, data_dir)
     return FoldEnsemble.load(os.path.join(path, "models")), path
 
 
@@ -473,7 +492,8 @@ def train_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select, scale, cross-validate both learners over five folds, save the
     ten models, and report held-out rows, positives and AUC per fold and
     model."""
-    return fit_and_save_ensemble(spark, data_dir, _ensemble_dir(spark, data_dir))
+    metrics, _ = fit_and_save_ensemble(spark, data_dir)
+    return metrics
 
 
 def predict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -585,3 +605,11 @@ def orphan_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates lacking purchases of the pair or a shopper profile."""
     log, info, train, test = _read(spark, data_dir, "user_log", "user_info", "train_pairs", "test_pairs")
     return quality.orphan_candidates(log, info, train, test)
+
+
+def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each selected feature in each fold's forest of the
+    saved ensemble (trained first if there is none)."""
+    ensemble, _ = saved_ensemble(spark, data_dir)
+    schema = "fold int, feature_index int, feature string, importance double"
+    return spark.createDataFrame(ensemble.forest_importances(), schema)

@@ -68,3 +68,12 @@ def test_single_learners_score_every_test_pair(spark, small):
         rows = job(spark, small).collect()
         assert len(rows) == n_test
         assert all(r["score"] is not None and 0.0 <= r["score"] <= 1.0 for r in rows)
+
+
+def test_forest_importances_cover_selected_features(spark, small):
+    rows = jobs.forest_feature_importance(spark, small).collect()
+    assert len(rows) == 5 * 23
+    for fold in range(5):
+        mine = [r for r in rows if r["fold"] == fold]
+        assert len({r["feature_index"] for r in mine}) == 23
+        assert abs(sum(r["importance"] for r in mine) - 1.0) < 1e-9 or sum(r["importance"] for r in mine) == 0.0

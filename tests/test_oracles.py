@@ -66,6 +66,7 @@ CASES = {
     "roc_auc": (jobs.roc_auc, metrics.ROC_AUC_SQL),
     "blend_oof": (jobs.blend_oof, metrics.BLEND_OOF_SQL),
     "fold_average": (jobs.fold_average, metrics.FOLD_AVERAGE_SQL),
+    "holdout_calibration": (jobs.holdout_calibration, metrics.HOLDOUT_CALIBRATION_SQL),
     "blend_predict": (jobs.blend_predict, metrics.BLEND_PREDICT_SQL),
     "attach_predictions": (jobs.attach_predictions, metrics.ATTACH_PREDICTIONS_SQL),
     "write_predictions": (jobs.write_predictions, metrics.WRITE_PREDICTIONS_SQL),

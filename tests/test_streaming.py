@@ -13,6 +13,7 @@ from rebuyer.sources.store import read_grouped
 from rebuyer.streaming import activity as st
 from rebuyer.streaming.merge import ActivityTable, apply_batches
 
+# Made-up log rows for the tests; codes 4 are outside the known actions.
 ROWS = [(u % 9, u, u % 5, u % 4, None, 1100 + (u * 7) % 13, u % 5) for u in range(120)]
 ROWS += ROWS[:10]  # identical rows are separate actions
 
