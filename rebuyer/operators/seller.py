@@ -74,6 +74,41 @@ def top_sellers_by_repeat_buyers(log: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+SALES_DAY = 1111
+
+
+def repeat_by_first_day(pair_day: DataFrame, sales_day: int = SALES_DAY) -> DataFrame:
+    """Per seller with purchases: buyers whose first purchase day there was
+    the sales day and buyers who first bought earlier (or later), each with
+    how many of them bought on more than one day and that share. Day codes
+    order as month*100+day within the log's one-year window."""
+    pairs = (
+        pair_day.where(F.col("purchases") > 0)
+        .groupBy("user_id", "seller_id")
+        .agg(F.min("time_stamp").alias("first_day"), F.count("*").alias("days"))
+    )
+    on_day = F.col("first_day") == F.lit(sales_day)
+    counts = pairs.groupBy("seller_id").agg(
+        count_where(on_day).cast("bigint").alias("sales_day_buyers"),
+        count_where(on_day & (F.col("days") > 1)).cast("bigint").alias("sales_day_repeat"),
+        count_where(~on_day).cast("bigint").alias("other_buyers"),
+        count_where(~on_day & (F.col("days") > 1)).cast("bigint").alias("other_repeat"),
+    )
+    return counts.select(
+        "seller_id",
+        "sales_day_buyers",
+        "sales_day_repeat",
+        F.try_divide(F.col("sales_day_repeat").cast("double"), F.col("sales_day_buyers").cast("double")).alias(
+            "sales_day_repeat_rate"
+        ),
+        "other_buyers",
+        "other_repeat",
+        F.try_divide(F.col("other_repeat").cast("double"), F.col("other_buyers").cast("double")).alias(
+            "other_repeat_rate"
+        ),
+    )
+
+
 def item_stats(cand_cube: DataFrame) -> DataFrame:
     """Per seller, over its items with at least one candidate purchase: max,
     min and mean candidate purchases per item, and max, min and mean number
@@ -163,3 +198,17 @@ SELECT seller_id, CAST(max(rep) AS BIGINT) AS repeat_max, CAST(min(rep) AS BIGIN
        avg(rep) AS repeat_mean
 FROM per_item GROUP BY seller_id
 """
+
+SELLER_REPEAT_RATE_BY_DAY_SQL = """
+WITH p AS (SELECT user_id, seller_id, min(time_stamp) AS first_day, count(DISTINCT time_stamp) AS days
+           FROM user_log WHERE action_type = 2 GROUP BY user_id, seller_id),
+c AS (SELECT seller_id,
+             count_if(first_day = 1111) AS a, count_if(first_day = 1111 AND days > 1) AS ar,
+             count_if(first_day <> 1111) AS b, count_if(first_day <> 1111 AND days > 1) AS br
+      FROM p GROUP BY seller_id)
+SELECT seller_id, CAST(a AS BIGINT) AS sales_day_buyers, CAST(ar AS BIGINT) AS sales_day_repeat,
+       CASE WHEN a = 0 THEN NULL ELSE CAST(ar AS DOUBLE) / a END AS sales_day_repeat_rate,
+       CAST(b AS BIGINT) AS other_buyers, CAST(br AS BIGINT) AS other_repeat,
+       CASE WHEN b = 0 THEN NULL ELSE CAST(br AS DOUBLE) / b END AS other_repeat_rate
+FROM c
+"""

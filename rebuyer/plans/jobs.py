@@ -176,6 +176,12 @@ def top_sellers_by_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFram
     return seller.top_sellers_by_repeat_buyers(log)
 
 
+def seller_repeat_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: repeat buying of sales-day first buyers against the rest."""
+    (log,) = _read(spark, data_dir, "user_log")
+    return seller.repeat_by_first_day(activity.pair_days(activity.activity_cube(log)))
+
+
 def seller_item_sales_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
     return seller.seller_item_sales_stats(log, pairs)

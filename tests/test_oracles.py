@@ -34,6 +34,7 @@ CASES = {
     "seller_repeat_buyers": (jobs.seller_repeat_buyers, seller.SELLER_REPEAT_BUYERS_SQL),
     "top_sellers_by_repeat_buyers": (jobs.top_sellers_by_repeat_buyers, seller.TOP_SELLERS_BY_REPEAT_BUYERS_SQL),
     "seller_item_sales_stats": (jobs.seller_item_sales_stats, seller.SELLER_ITEM_SALES_STATS_SQL),
+    "seller_repeat_rate_by_day": (jobs.seller_repeat_rate_by_day, seller.SELLER_REPEAT_RATE_BY_DAY_SQL),
     "seller_item_repeat_stats": (jobs.seller_item_repeat_stats, seller.SELLER_ITEM_REPEAT_STATS_SQL),
     "seller_demographic_mode": (jobs.seller_demographic_mode, demographics.SELLER_DEMOGRAPHIC_MODE_SQL),
     "seller_features": (jobs.seller_features, feature_sql.SELLER_FEATURES_SQL),
