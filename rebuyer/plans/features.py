@@ -21,7 +21,7 @@ from rebuyer.operators.demographics import imputed_pairs, resolve_demographics,
 from rebuyer.operators.pair import pair_category_stats
 from rebuyer.operators.seller import item_stats, seller_counts
 from rebuyer.operators.user import user_activity
-from rebuyer.schemas import FEATURES, SELLER_PAIR_FEATURES, USER_FEATURES
+from rebuyer.schemas import SELLER_PAIR_FEATURES, USER_FEATURES
 from rebuyer.sources.staging import stage
 from rebuyer.sources.tables import candidates as distinct_pairs
 from rebuyer.sources.tables import labelled_candidates, profiles
@@ -196,5 +196,3 @@ def seller_features(log: DataFrame, user_info: DataFrame, stage_dir: str | None
     """Seller features over the whole log; no candidate set is involved."""
     return FeatureTables(log, user_info, None, stage_dir).sellers()
 
-
-FEATURE_COLUMNS = FEATURES

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rebuyer.functions.expressions import count_where, is_action
-from rebuyer.schemas import CART, CLICK, FAVOURITE, PURCHASE, USER_LOG_COLUMNS, USER_LOG_SCHEMA
+from rebuyer.schemas import CART, CLICK, FAVOURITE, PURCHASE, USER_LOG_SCHEMA
 from rebuyer.sources.store import DEFAULT_BUCKETS, bucket_of
 
 
@@ -142,7 +142,3 @@ def category_stats_from_keys(keys: DataFrame) -> DataFrame:
     return sellers.join(repeat, "cat_id", "left").select(
         "cat_id", "n_sellers", F.coalesce("repeat_buyers", F.lit(0)).cast("bigint").alias("repeat_buyers"), "sales"
     )
-
-
-def log_columns(df: DataFrame) -> DataFrame:
-    return df.select(*USER_LOG_COLUMNS)
