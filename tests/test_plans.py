@@ -37,3 +37,21 @@ def test_log_scan_prunes_unused_columns(spark, data_root):
     log = read_table(spark, os.path.join(data_root, "sf0.001"), "user_log")
     plan = _plan(activity_cube(log))
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint,cat_id:bigint,seller_id:bigint,time_stamp:int,action_type:int>" in plan
+
+
+def test_ordered_scans_never_use_a_single_partition(spark):
+    from pyspark.sql import functions as F
+
+    from rebuyer.operators.metrics import roc_auc, stack_models
+    from rebuyer.operators.selection import stratified_folds
+
+    pairs = spark.range(500).select(
+        F.col("id").alias("user_id"), (F.col("id") % 7).alias("seller_id"), (F.col("id") % 5 == 0).cast("int").alias("label")
+    )
+    scored = pairs.select(
+        "user_id", "seller_id", "label", (F.col("user_id") % 3).cast("int").alias("fold"),
+        ((F.col("user_id") * 37 % 101) / 101).alias("svm_score"), ((F.col("user_id") * 11 % 61) / 61).alias("rf_score"),
+    )
+    for df in (stratified_folds(pairs), roc_auc(stack_models(scored))):
+        df.collect()
+        assert "SinglePartition" not in _plan(df)
