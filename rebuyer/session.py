@@ -55,3 +55,44 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh, uniquely named folder under the checkpoint folder."""
     return os.path.join(checkpoint_root(spark), *parts, uuid.uuid4().hex[:12])
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def scale_settings(
+    total_bytes: int,
+    split_bytes: int = 512 << 20,
+    shuffle_bytes: int = 1 << 30,
+    min_partitions: int = 8,
+    max_partitions: int = 100_000,
+) -> dict[str, str]:
+    """Runtime SQL settings sized to the input: scan splits of
+    ``split_bytes`` and about one shuffle partition per ``shuffle_bytes`` of
+    input, capped at ``max_partitions`` so the number of shuffle blocks
+    (map tasks x reduce partitions) stays manageable. Every shuffle is
+    partially aggregated first, so reduce partitions receive much less than
+    their share of the input; adaptive execution coalesces small partitions
+    and splits skewed ones above five times the median."""
+    partitions = min(max_partitions, max(min_partitions, -(-total_bytes // shuffle_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1 << 30),
+    }
+
+
+def apply_scale_settings(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Measure the input folder and set :func:`scale_settings` on the
+    session; returns what was set."""
+    settings = scale_settings(input_bytes(spark, data_dir))
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings

@@ -109,3 +109,13 @@ def test_folds_ignore_partitioning(spark):
     a = sorted(stratified_folds(df).collect())
     b = sorted(stratified_folds(df.repartition(7, F.col("user_id"))).collect())
     assert a == b
+
+
+def test_scale_settings_grow_with_input():
+    from rebuyer.session import scale_settings
+
+    small = scale_settings(10 << 20)
+    big = scale_settings(100 << 40)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert int(scale_settings(10 << 40)["spark.sql.shuffle.partitions"]) == 10 * 1024
