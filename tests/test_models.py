@@ -87,3 +87,11 @@ def test_ensemble_holdout_reload_and_predict(spark, planted, scratch):
     out = predict(again, planted, test_pairs).collect()
     assert len(out) == test_pairs.count()
     assert all(r["label"] == (1 if r["score"] > 0.5 else 0) for r in out)
+
+
+def test_single_class_training_part_still_scores(spark, planted):
+    df = _vector_rows(spark, planted).where("label = 0")
+    rf = rf_score(fit_random_forest(df, ForestSettings(num_trees=5, max_depth=3)), df).collect()
+    svm = svm_score(fit_kernel_svm(df, KernelSvmSettings(n_fourier=32, max_iter=10)), df).collect()
+    assert all(r["rf_score"] is not None and 0.0 <= r["rf_score"] <= 1.0 for r in rf)
+    assert all(r["svm_score"] is not None and 0.0 <= r["svm_score"] <= 1.0 for r in svm)
