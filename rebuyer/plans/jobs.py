@@ -23,9 +23,9 @@ from rebuyer.plans import features as feat
 from rebuyer.plans import training
 from rebuyer.session import checkpoint_root, work_dir
 from rebuyer.sources import ingest, sinks, store
-from rebuyer.streaming import merge
 from rebuyer.sources.staging import list_folders, path_exists, stage, write_marker
 from rebuyer.sources.tables import candidates, profiles, read_table, table_path
+from rebuyer.streaming import merge
 
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -108,41 +108,48 @@ def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_seller_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sellers with any row in each category."""
     (log,) = _read(spark, data_dir, "user_log")
     cube, _ = _staged_cube(spark, log, "category_seller_count")
     return category.category_stats(cube).select("cat_id", "n_sellers")
 
 
 def category_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shoppers buying in each category on more than one day, at any seller."""
     (log,) = _read(spark, data_dir, "user_log")
     cube, _ = _staged_cube(spark, log, "category_repeat_buyers")
     return category.category_stats(cube).select("cat_id", "repeat_buyers")
 
 
 def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase rows of each category."""
     (log,) = _read(spark, data_dir, "user_log")
     cube, _ = _staged_cube(spark, log, "category_sales")
     return category.category_stats(cube).select("cat_id", "sales")
 
 
 def active_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories with at least one purchase."""
     (log,) = _read(spark, data_dir, "user_log")
     cube, _ = _staged_cube(spark, log, "active_categories")
     return category.category_stats(cube).where(F.col("sales") > 0).select("cat_id")
 
 
 def item_candidate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate purchases per (category, seller, item)."""
     log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
     return category.item_candidate_sales(log, pairs)
 
 
 def item_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's candidate purchases over all purchases of its category."""
     log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
     cube, _ = _staged_cube(spark, log, "item_category_share")
     return category.item_shares(activity.candidate_cube(cube, pairs), category.category_stats(cube))
 
 
 def category_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item share and the three category statistics of every distinct candidate purchase key."""
     log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
     cube, _ = _staged_cube(spark, log, "category_features")
     return category.category_keys(cube, pairs)
@@ -152,26 +159,31 @@ def category_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, favourites and cart adds per seller."""
     (log,) = _read(spark, data_dir, "user_log")
     return seller.seller_action_counts(log)
 
 
 def seller_buyer_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct purchasing shoppers per seller."""
     (log,) = _read(spark, data_dir, "user_log")
     return seller.seller_buyer_count(log)
 
 
 def seller_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shoppers buying from each seller on more than one day."""
     (log,) = _read(spark, data_dir, "user_log")
     return seller.seller_repeat_buyers(log)
 
 
 def approx_seller_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct buyers per seller, within 5%."""
     (log,) = _read(spark, data_dir, "user_log")
     return seller.approx_seller_buyers(log)
 
 
 def top_sellers_by_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 sellers with the most repeat buyers, with their repeat rate."""
     (log,) = _read(spark, data_dir, "user_log")
     return seller.top_sellers_by_repeat_buyers(log)
 
@@ -183,21 +195,25 @@ def seller_repeat_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_item_sales_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: max, min and mean candidate purchases per item."""
     log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
     return seller.seller_item_sales_stats(log, pairs)
 
 
 def seller_item_repeat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: max, min and mean repeat buyers per candidate-purchased item."""
     log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
     return seller.seller_item_repeat_stats(log, pairs)
 
 
 def seller_demographic_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modal buyer age range and gender of each seller, one vote per purchase row."""
     log, info = _read(spark, data_dir, "user_log", "user_info")
     return demographics.seller_demographic_mode(log, info)
 
 
 def seller_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven seller features over the whole log."""
     log, info = _read(spark, data_dir, "user_log", "user_info")
     return feat.seller_features(log, info, stage_dir=_stage_dir(spark, "seller_features"))
 
@@ -206,22 +222,26 @@ def seller_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase days and purchases of each candidate pair (favourites and carts as coded, 0)."""
     log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
     return pair.pair_activity(log, pairs)
 
 
 def pair_activity_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click days, favourites, cart adds and purchases of each candidate pair over all actions."""
     log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
     return pair.pair_activity_all(log, pairs)
 
 
 def pair_share_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per candidate pair: max, min and mean item share over its distinct purchased items."""
     log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
     cube, _ = _staged_cube(spark, log, "pair_share_stats")
     return pair.pair_category_stats(category.category_keys(cube, pairs)).select("user_id", "seller_id", "share_max", "share_min", "share_mean")
 
 
 def pair_category_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per candidate pair: the largest category statistics among its purchase categories."""
     log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
     cube, _ = _staged_cube(spark, log, "pair_category_max")
     return pair.pair_category_stats(category.category_keys(cube, pairs)).select("user_id", "seller_id", "cat_sellers_max", "cat_repeat_buyers_max", "cat_sales_max")
@@ -231,29 +251,34 @@ def pair_category_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases, favourites, cart adds and clicks per shopper."""
     (log,) = _read(spark, data_dir, "user_log")
     cube, totals = _staged_totals(spark, log, "user_action_counts")
     return user.user_activity(totals, activity.user_days_of_cube(cube)).select("user_id", "purchases", "favourites", "carts", "clicks")
 
 
 def user_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct purchase days and click days per shopper."""
     (log,) = _read(spark, data_dir, "user_log")
     cube, totals = _staged_totals(spark, log, "user_active_days")
     return user.user_activity(totals, activity.user_days_of_cube(cube)).select("user_id", "buy_days", "click_days")
 
 
 def user_repeat_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers each shopper bought from on more than one day."""
     (log,) = _read(spark, data_dir, "user_log")
     cube, totals = _staged_totals(spark, log, "user_repeat_sellers")
     return user.user_activity(totals, activity.user_days_of_cube(cube)).select("user_id", "repeat_sellers")
 
 
 def purchases_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase row with the shopper's profile age range and gender."""
     log, info = _read(spark, data_dir, "user_log", "user_info")
     return demographics.purchases_with_profile(log, info)
 
 
 def impute_seller_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate purchase row with missing demographics filled from the seller's mode."""
     log, info, pairs = _read(spark, data_dir, "user_log", "user_info", "train_pairs")
     return demographics.impute_seller_mode(log, info, pairs)
 
@@ -269,16 +294,19 @@ def _demographic_tables(spark: SparkSession, data_dir: str, job: str):
 
 
 def user_demographic_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopper's modal imputed age range and gender over candidate purchases."""
     _, _, modes = _demographic_tables(spark, data_dir, "user_demographic_mode")
     return modes
 
 
 def resolve_user_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopper's age range and gender: imputed mode, else profile value."""
     totals, profile, modes = _demographic_tables(spark, data_dir, "resolve_user_demographics")
     return demographics.resolve_demographics(totals.select("user_id").distinct(), modes, profile)
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight shopper features for every shopper in the log."""
     log, info, pairs = _read(spark, data_dir, "user_log", "user_info", "train_pairs")
     return feat.user_features(log, info, pairs, stage_dir=_stage_dir(spark, "user_features"))
 
@@ -287,6 +315,7 @@ def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features 8 to 30 for every labelled candidate pair."""
     log, info, pairs = _read(spark, data_dir, "user_log", "user_info", "train_pairs")
     return feat.seller_pair_features(log, info, pairs, stage_dir=_stage_dir(spark, "seller_pair_features"))
 
