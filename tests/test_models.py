@@ -95,3 +95,16 @@ def test_single_class_training_part_still_scores(spark, planted):
     svm = svm_score(fit_kernel_svm(df, KernelSvmSettings(n_fourier=32, max_iter=10)), df).collect()
     assert all(r["rf_score"] is not None and 0.0 <= r["rf_score"] <= 1.0 for r in rf)
     assert all(r["svm_score"] is not None and 0.0 <= r["svm_score"] <= 1.0 for r in svm)
+
+
+def test_fold_selection_cross_validation(spark, planted):
+    from rebuyer.plans.training import cross_validate_fold_selection, fold_select_scales, with_folds
+
+    pairs = planted.select("user_id", "seller_id", "label")
+    folded = with_folds(planted, pairs)
+    stages = fold_select_scales(folded, SMALL)
+    assert len(stages) == 5 and all(len(s.getOrDefault(s.indices)) == 23 for s in stages)
+    rows = cross_validate_fold_selection(planted, pairs, SMALL).collect()
+    assert {(r["fold"], r["model"]) for r in rows} == {(f, m) for f in range(5) for m in ("svm", "rf", "blend")}
+    assert sum(r["n_rows"] for r in rows if r["model"] == "rf") == planted.count()
+    assert all(r["auc"] is None or 0.0 <= r["auc"] <= 1.0 for r in rows)
