@@ -86,3 +86,32 @@ def test_batch_merge_equals_whole_log_and_is_idempotent(spark, scratch):
     want = user_activity(pair_totals(pd_), user_days(pd_)).select(
         "user_id", "purchases", "favourites", "carts", "clicks", "buy_days", "click_days")
     assert got == sorted(tuple(r) for r in want.collect())
+
+
+def _stop_midway_then_finish(spark, source, start):
+    import time as _time
+
+    for i in range(6):
+        _deliver(spark, source, ROWS[i * 22 : (i + 1) * 22])
+    query = start(st.read_log_stream(spark, source))
+    deadline = _time.time() + 120
+    while not query.recentProgress and query.isActive and _time.time() < deadline:
+        _time.sleep(0.2)
+    query.stop()
+    start(st.read_log_stream(spark, source)).awaitTermination()
+
+
+def test_counts_survive_a_stop_midway(spark, scratch):
+    source = os.path.join(scratch, "arrivals")
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    _stop_midway_then_finish(spark, source, lambda s: st.start_running_table(st.seller_counts_stream(s), table, ckpt))
+    got = {r["seller_id"]: r["purchases"] for r in st.current_table(spark, table, ["seller_id"]).collect()}
+    for seller in {r[3] for r in ROWS}:
+        assert got[seller] == sum(1 for r in ROWS if r[3] == seller and r[6] == 2)
+
+
+def test_store_survives_a_stop_midway(spark, scratch):
+    source = os.path.join(scratch, "arrivals")
+    store, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")
+    _stop_midway_then_finish(spark, source, lambda s: st.start_grouped_store(s, store, ckpt, n_buckets=4))
+    assert sorted(read_grouped(spark, store).collect()) == sorted(spark.createDataFrame(ROWS, USER_LOG_SCHEMA).collect())
