@@ -17,20 +17,25 @@ from pyspark.sql import functions as F
 BUCKET = "_range_bucket"
 
 
-def _bucket_expr(value: Column, splits: list[float]) -> Column:
+def _bucket_expr(value: Column, splits: list[float], nulls_last: bool) -> Column:
     """Index of the range holding ``value``: the number of split points at or
-    below it. Monotone in ``value``, so ties share a bucket."""
+    below it, as a plain CASE chain (monotone in ``value``, so ties share a
+    bucket). NULLs go to the first bucket, or the last with ``nulls_last``,
+    matching where the ordering within buckets puts them."""
+    null_bucket = F.lit(len(splits) if nulls_last else 0)
     if not splits:
         return F.lit(0)
-    points = F.array(*[F.lit(s) for s in splits])
-    return F.size(F.filter(points, lambda s: s <= value))
+    bucket = F.when(value.isNull(), null_bucket)
+    for i, split in enumerate(splits):
+        bucket = bucket.when(value < F.lit(split), F.lit(i))
+    return bucket.otherwise(F.lit(len(splits)))
 
 
-def with_range_buckets(df: DataFrame, order_value: Column, n_buckets: int) -> DataFrame:
+def with_range_buckets(df: DataFrame, order_value: Column, n_buckets: int, nulls_last: bool = False) -> DataFrame:
     probe = df.select(order_value.cast("double").alias("_v"))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     splits = sorted(set(probe.approxQuantile("_v", probs, 1.0 / (4 * n_buckets)))) if probs else []
-    return df.withColumn(BUCKET, _bucket_expr(order_value.cast("double"), splits))
+    return df.withColumn(BUCKET, _bucket_expr(order_value.cast("double"), splits, nulls_last))
 
 
 def running_sums(
@@ -45,7 +50,7 @@ def running_sums(
     of the same group at or before this row in ``order_cols`` order (rows are
     assumed distinct in that order). Buckets follow the first order column."""
     lead = F.col(order_cols[0])
-    bucketed = with_range_buckets(df, -lead if descending else lead, n_buckets)
+    bucketed = with_range_buckets(df, -lead if descending else lead, n_buckets, nulls_last=descending)
     totals = bucketed.groupBy(*group_cols, BUCKET).agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
     before = Window.partitionBy(*group_cols).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

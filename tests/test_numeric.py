@@ -119,3 +119,29 @@ def test_scale_settings_grow_with_input():
     assert small["spark.sql.shuffle.partitions"] == "8"
     assert big["spark.sql.shuffle.partitions"] == "100000"
     assert int(scale_settings(10 << 40)["spark.sql.shuffle.partitions"]) == 10 * 1024
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.integers(0, 2), st.sampled_from([0.1, 0.25, 0.5, 0.5, 0.75, 0.9]), st.integers(0, 1)), min_size=1, max_size=80))
+def test_auc_and_roc_match_brute_force(spark, rows):
+    data = [(i, 1, f, s, 1.0 - s, y) for i, (f, s, y) in enumerate(rows)]
+    df = spark.createDataFrame(data, "user_id long, seller_id long, fold int, svm_score double, rf_score double, label int")
+    stacked = stack_models(df).where("model = 'svm'")
+    got = {r["fold"]: r["auc"] for r in roc_auc(stacked).collect()}
+    pts = {(r["fold"], r["threshold"]): (r["fpr"], r["tpr"]) for r in roc_points(stacked).collect()}
+    for fold in {f for f, _, _ in rows}:
+        pos = [s for f, s, y in rows if f == fold and y == 1]
+        neg = [s for f, s, y in rows if f == fold and y == 0]
+        if pos and neg:
+            wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+            assert got[fold] == pytest.approx(wins / (len(pos) * len(neg)))
+        else:
+            assert got[fold] is None
+        for t in {s for f, s, _ in rows if f == fold}:
+            fpr, tpr = pts[(fold, t)]
+            assert fpr == (pytest.approx(sum(n >= t for n in neg) / len(neg)) if neg else None)
+            assert tpr == (pytest.approx(sum(p >= t for p in pos) / len(pos)) if pos else None)
