@@ -145,3 +145,16 @@ def test_auc_and_roc_match_brute_force(spark, rows):
             fpr, tpr = pts[(fold, t)]
             assert fpr == (pytest.approx(sum(n >= t for n in neg) / len(neg)) if neg else None)
             assert tpr == (pytest.approx(sum(p >= t for p in pos) / len(pos)) if pos else None)
+
+
+def test_running_sums_place_nulls_like_the_ordering(spark):
+    rows = [(0, None, 1), (0, 5, 2), (0, 1, 3), (0, None, 4), (0, 9, 5)] + [(0, i, 1) for i in range(10, 200)]
+    df = spark.createDataFrame(rows, "g int, k long, v long")
+    asc = {(r["k"], r["v"]): r["cum_v"] for r in running_sums(df, ["g"], ["k"], ["v"], n_buckets=8).collect()}
+    nulls_total = 1 + 4
+    assert {asc[(None, 1)], asc[(None, 4)]} <= {1, 4, 5} and max(asc[(None, 1)], asc[(None, 4)]) == nulls_total
+    assert asc[(1, 3)] == nulls_total + 3
+    desc = {(r["k"], r["v"]): r["cum_v"] for r in running_sums(df, ["g"], ["k"], ["v"], descending=True, n_buckets=8).collect()}
+    total = sum(v for _, _, v in rows)
+    assert max(desc[(None, 1)], desc[(None, 4)]) == total
+    assert desc[(1, 3)] == total - nulls_total
