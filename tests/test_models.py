@@ -108,3 +108,9 @@ def test_fold_selection_cross_validation(spark, planted):
     assert {(r["fold"], r["model"]) for r in rows} == {(f, m) for f in range(5) for m in ("svm", "rf", "blend")}
     assert sum(r["n_rows"] for r in rows if r["model"] == "rf") == planted.count()
     assert all(r["auc"] is None or 0.0 <= r["auc"] <= 1.0 for r in rows)
+
+
+def test_kernel_svm_on_a_handful_of_rows(spark, planted):
+    df = _vector_rows(spark, planted).orderBy("user_id").limit(3)
+    scored = svm_score(fit_kernel_svm(df, KernelSvmSettings(n_fourier=16, max_iter=5)), df).collect()
+    assert len(scored) == 3 and all(0.0 <= r["svm_score"] <= 1.0 for r in scored)
