@@ -5,8 +5,11 @@ bits. Signatures are compared by the number of symbols that differ. They are
 cut into CHUNKS chunks; if at most MAX_DISTANCE symbols differ, some chunk has
 at most one error (pigeonhole), so it agrees once the right symbol is left
 out. Every chunk is therefore indexed with each of its symbols left out, and
-two texts within the distance always share a key. What the keys find is
-confirmed on the full shingle sets.
+two texts within the distance always share a key.
+
+Texts that share a key are first compared by parity bits of their sets: bits
+that differ are never more than the shingles that differ, so this rules out
+pairs without losing any. The rest is confirmed on the full shingle sets.
 
 Texts with equal sets are one entry from the start. Texts that share a key are
 first compared with the smallest of them only, which joins a large group in
@@ -30,9 +33,12 @@ from rebuyer.sources.staging import stage
 
 SYMBOLS, CHUNKS = 60, 12
 WIDTH = SYMBOLS // CHUNKS
-#: One error allowed in each chunk; with 0.85 similar sets, more symbols differ
-#: in about one of 500,000 pairs.
+#: One error is allowed in each chunk, so pairs up to this distance are all
+#: found. Sets that are 0.85 similar are further apart about once in 500,000
+#: pairs, and even then most of them share a key.
 MAX_DISTANCE = 2 * CHUNKS - 1
+#: Parity bits of each shingle set.
+PARITY = 1024
 #: Most texts of one key that are compared within one group.
 BLOCK = 512
 
@@ -55,9 +61,25 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def parities(sets: list[np.ndarray]) -> list[bytes]:
+    """For each set, whether the number of its hashes is odd in each of PARITY
+    classes."""
+    return [np.packbits(np.bincount((s & np.uint64(PARITY - 1)).astype(np.int64), minlength=PARITY) & 1).tobytes() for s in sets]
+
+
+def may_be_similar(size: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two sets of ``size`` hashes in all can be similar enough, by
+    their parity bits."""
+    return np.bitwise_count(a ^ b).sum(1, dtype=np.int64) * (100 + percent) <= size * (100 - percent)
+
+
+def _bits(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, PARITY // 64)
+
+
 def _sketches(docs: DataFrame, text: str, n: int) -> DataFrame:
     """Per row of ``docs`` (``id`` and the text): size and 128-bit sum of the
-    shingle set, and its signature."""
+    shingle set, its signature and its parity bits."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,11 +94,13 @@ def _sketches(docs: DataFrame, text: str, n: int) -> DataFrame:
                         pa.array([int(mix(s).sum().view(np.int64)) if s.size else 0 for s in sets], pa.int64()),
                         pa.array([int(mix(~s).sum().view(np.int64)) if s.size else 0 for s in sets], pa.int64()),
                         pa.array([next(codes).tobytes() if s.size else None for s in sets], pa.binary()),
+                        pa.array(parities(sets), pa.binary()),
                     ],
-                    names=["id", "n_shingles", "sum1", "sum2", "signature"],
+                    names=["id", "n_shingles", "sum1", "sum2", "signature", "parity"],
                 )
 
-    return docs.select("id", text).mapInArrow(sketch, "id long, n_shingles long, sum1 long, sum2 long, signature binary")
+    kind = "id long, n_shingles long, sum1 long, sum2 long, signature binary, parity binary"
+    return docs.select("id", text).mapInArrow(sketch, kind)
 
 
 def _keys() -> Column:
@@ -90,23 +114,18 @@ def _keys() -> Column:
     return F.array(*keys)
 
 
-def _distance(a: pa.Array, b: pa.Array) -> np.ndarray:
-    """Symbols that differ between the signatures of two columns."""
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, SYMBOLS) for x in (a, b))
-    return (a != b).sum(1)
-
-
-def _near_pairs(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """The pairs whose signatures are within the distance."""
+def _near_pairs(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+    """The pairs that their parity bits don't rule out."""
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                close = _distance(batch.column("sa"), batch.column("sb")) <= MAX_DISTANCE
-                yield batch.select(["a", "b"]).filter(pa.array(close))
+                keep = may_be_similar(batch.column("size").to_numpy(), _bits(batch.column("pa")), _bits(batch.column("pb")), percent)
+                yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    one, other = (entries.select(F.col("id").alias(x), F.col("signature").alias(f"s{x}")) for x in "ab")
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "sa", "sb").mapInArrow(near, "a long, b long")
+    one, other = (entries.select(F.col("id").alias(x), F.col("parity").alias(f"p{x}"), F.col("n_shingles").alias(f"n{x}")) for x in "ab")
+    joined = pairs.join(one, "a").join(other, "b").select("a", "b", "pa", "pb", (F.col("na") + F.col("nb")).alias("size"))
+    return joined.mapInArrow(near, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, text: str, n: int, percent: int, folder: str) -> DataFrame:
@@ -155,22 +174,22 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield rest
 
 
-def _across(members: DataFrame) -> DataFrame:
-    """Pairs of different components within the distance among the rows
-    (``key``, ``n`` rows of that key, ``id``, ``component``, ``signature``).
+def _across(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that may be similar enough among the rows
+    (``key``, ``n`` rows of that key, ``id``, ``component``, size and parity).
     Rows of a key are dealt into blocks of about BLOCK, and each two blocks
     are one group."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _runs(batches):
             group, own, component, ids = (table.column(c).to_numpy() for c in ("group", "own", "component", "id"))
-            code = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(-1, SYMBOLS)
+            size, bits = table.column("n_shingles").to_numpy(), _bits(table.column("parity"))
             left, step = np.arange(group.size - 1), 1
             while left.size:
                 left = left[left + step < group.size]
                 left = left[group[left] == group[left + step]]
                 i = left[(component[left] != component[left + step]) & ((own[left] != own[left + step]) | (own[left] < 0))]
-                i = i[(code[i] != code[i + step]).sum(1) <= MAX_DISTANCE]
+                i = i[may_be_similar(size[i] + size[i + step], bits[i], bits[i + step], percent)]
                 if i.size:
                     yield pa.RecordBatch.from_arrays([pa.array(ids[i]), pa.array(ids[i + step])], names=["a", "b"])
                 step += 1
@@ -184,7 +203,8 @@ def _across(members: DataFrame) -> DataFrame:
         F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("own"),
         "id",
         "component",
-        "signature",
+        "n_shingles",
+        "parity",
     )
     found = dealt.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "a long, b long")
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -206,28 +226,28 @@ def near_duplicates(
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = stage(_sketches(docs, "text", shingle), folder, "sketches")
     filled = sketches.where("n_shingles > 0 and id is not null")
-    sets = filled.groupBy("n_shingles", "sum1", "sum2").agg(F.min("id").alias("first"), F.first("signature").alias("signature"))
+    sets = filled.groupBy("n_shingles", "sum1", "sum2").agg(F.min("id").alias("first"), *[F.first(c).alias(c) for c in ("signature", "parity")])
     sets = stage(sets, folder, "equal")
-    entries = sets.select(F.col("first").alias("id"), "signature")
+    entries = sets.select(F.col("first").alias("id"), "signature", "parity", "n_shingles")
 
     keyed = entries.select("id", F.explode(_keys()).alias("key"))
     hubs = stage(keyed.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1"), folder, "hubs")
     shared = stage(keyed.join(hubs, "key"), folder, "shared")
     stars = shared.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    links = _confirmed(_near_pairs(stars, entries), docs, "text", shingle, percent, part(folder, "stars"))
+    links = _confirmed(_near_pairs(stars, entries, percent), docs, "text", shingle, percent, part(folder, "stars"))
     found = connected_components(links, part(folder, "first"))
 
     placed = shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     placed = stage(placed, folder, "placed")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     mixed = stage(mixed.select("key"), folder, "mixed")
-    members = placed.join(mixed, "key").join(entries, "id")
-    more = _confirmed(_across(members), docs, "text", shingle, percent, part(folder, "across"))
+    members = placed.join(mixed, "key").join(entries.drop("signature"), "id")
+    more = _confirmed(_across(members, percent), docs, "text", shingle, percent, part(folder, "across"))
 
     found = stage(connected_components(links.unionByName(more), part(folder, "all")), folder, "components")
-    placed = sets.join(found.withColumnRenamed("id", "first"), "first", "left")
+    placed = sets.drop("signature", "parity").join(found.withColumnRenamed("id", "first"), "first", "left")
     placed = stage(placed.select("n_shingles", "sum1", "sum2", F.coalesce("component", "first").alias("component_id")), folder, "groups")
-    out = sketches.drop("signature").join(placed, ["n_shingles", "sum1", "sum2"], "left")
+    out = sketches.drop("signature", "parity").join(placed, ["n_shingles", "sum1", "sum2"], "left")
     component = F.coalesce("component_id", "id")
     return out.select(
         F.col("id").alias(doc_id),
