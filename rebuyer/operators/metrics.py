@@ -82,7 +82,7 @@ def roc_auc(stacked: DataFrame) -> DataFrame:
     below = F.col("N") - F.col("cum_neg")
     wins = F.col("pos").cast("double") * (below.cast("double") + F.col("neg").cast("double") / 2)
     return table.groupBy("fold", "model").agg(
-        F.try_divide(F.sum(wins), (F.first("P") * F.first("N")).cast("double")).alias("auc")
+        F.try_divide(F.sum(wins), F.first("P").cast("double") * F.first("N")).alias("auc")
     )
 
 

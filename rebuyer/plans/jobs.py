@@ -488,7 +488,8 @@ ENSEMBLE_LAYOUT = "fold-ensemble-v2"
 
 def _ensemble_root(spark: SparkSession, data_dir: str) -> str:
     """Folder holding every saved training run for ``data_dir``."""
-    key = hashlib.sha1(f"{ENSEMBLE_LAYOUT}:{os.path.abspath(data_dir)}".encode()).hexdigest()[:16]
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(f"{ENSEMBLE_LAYOUT}:{place}".encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "rebuyer", "ensembles", key)
 
 
