@@ -14,6 +14,14 @@ def is_action(code: int, column: str = "action_type") -> Column:
     return F.col(column) == F.lit(code)
 
 
+def is_valid_day(column: str) -> Column:
+    """Whether a day code, month*100+day, is a calendar day (29 February
+    allowed); false for NULL."""
+    month, day = F.floor(F.col(column) / 100), F.col(column) % 100
+    last = F.when(month == 2, 29).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
+    return F.coalesce(month.between(1, 12) & day.between(1, last), F.lit(False))
+
+
 def count_where(condition: Column) -> Column:
     """Number of rows where ``condition`` is true (NULL counts as false)."""
     return F.count_if(condition)

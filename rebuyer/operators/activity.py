@@ -89,14 +89,6 @@ def pair_totals(pair_day: DataFrame) -> DataFrame:
     )
 
 
-def user_days(pair_day: DataFrame) -> DataFrame:
-    """One row per (user, day): whether the user bought and clicked that day."""
-    return pair_day.groupBy("user_id", "time_stamp").agg(
-        F.max(F.col("purchases") > 0).alias("bought"),
-        F.max(F.col("clicks") > 0).alias("clicked"),
-    )
-
-
 def user_days_of_cube(cube: DataFrame) -> DataFrame:
     """One row per (user, day) straight from the cube."""
     return cube.groupBy("user_id", "time_stamp").agg(
@@ -105,19 +97,19 @@ def user_days_of_cube(cube: DataFrame) -> DataFrame:
     )
 
 
-def pair_purchase_days(log: DataFrame) -> DataFrame:
-    """Every pair that purchased: purchase rows, distinct purchase days and
-    whether it is a repeat pair (more than one day)."""
-    totals = pair_totals(pair_days(activity_cube(log)))
-    return totals.where(F.col("purchases") > 0).select(
-        "user_id",
-        "seller_id",
-        F.col("purchases").cast("bigint").alias("purchases"),
-        F.col("buy_days").cast("bigint").alias("buy_days"),
-        (F.col("buy_days") > 1).alias("repeat"),
+def purchase_pairs(log: DataFrame) -> DataFrame:
+    """Every pair that purchased: purchase rows and distinct purchase days.
+    Only purchases leave the scan."""
+    return purchases(log).groupBy("user_id", "seller_id").agg(
+        F.count("*").alias("purchases"), F.countDistinct("time_stamp").alias("buy_days")
     )
 
 
+def pair_purchase_days(log: DataFrame) -> DataFrame:
+    """:func:`purchase_pairs` with whether it is a repeat pair (more than one day)."""
+    return purchase_pairs(log).withColumn("repeat", F.col("buy_days") > 1)
+
+
 def daily_activity_cube(log: DataFrame) -> DataFrame:
     """The activity cube with BIGINT counts, as a public table."""
     return activity_cube(log).select(
@@ -135,11 +127,7 @@ def candidate_cube(cube: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def distinct_keys(log: DataFrame, candidates: DataFrame) -> DataFrame:
     """Distinct (item, seller, category, user) keys of candidate purchases."""
-    return (
-        candidate_cube(activity_cube(log), candidates)
-        .select("item_id", "seller_id", "cat_id", "user_id")
-        .distinct()
-    )
+    return candidate_purchases(log, candidates).select("item_id", "seller_id", "cat_id", "user_id").distinct()
 
 
 FILTER_ACTION_SQL = "SELECT * FROM user_log WHERE action_type = 2"

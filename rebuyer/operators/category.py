@@ -1,9 +1,7 @@
 """Category statistics over the whole log, and the candidate item shares.
 
-The category catalogue is a fixed code list (about 1,400 codes) that does not
-grow with the data, so category-grain tables are broadcast to the joins that
-need them; everything else is joined by shuffle and left to adaptive
-execution.
+Counts of purchases filter the log before they group it. Every join is left to
+adaptive execution, which broadcasts a side only if it measures it as small.
 """
 
 from __future__ import annotations
@@ -11,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuyer.functions.expressions import count_where, sum_long
-from rebuyer.operators.activity import activity_cube, candidate_cube
+from rebuyer.functions.expressions import count_where, is_action, sum_long
+from rebuyer.operators.activity import activity_cube, candidate_purchases, purchases
+from rebuyer.schemas import PURCHASE
 
 
 def category_seller_sales(cube: DataFrame) -> DataFrame:
@@ -38,7 +37,7 @@ def category_stats(cube: DataFrame) -> DataFrame:
         F.count("*").alias("n_sellers"), sum_long("purchases").alias("sales")
     )
     repeat = category_repeat_table(cube)
-    return sellers.join(F.broadcast(repeat), "cat_id", "left").select(
+    return sellers.join(repeat, "cat_id", "left").select(
         "cat_id",
         F.col("n_sellers").cast("bigint").alias("n_sellers"),
         F.coalesce(F.col("repeat_buyers"), F.lit(0)).cast("bigint").alias("repeat_buyers"),
@@ -47,20 +46,25 @@ def category_stats(cube: DataFrame) -> DataFrame:
 
 
 def category_seller_count(log: DataFrame) -> DataFrame:
-    return category_stats(activity_cube(log)).select("cat_id", "n_sellers")
+    """Distinct sellers with any row in each category."""
+    return log.groupBy("cat_id").agg(F.countDistinct("seller_id").alias("n_sellers"))
 
 
 def category_repeat_buyers(log: DataFrame) -> DataFrame:
-    return category_stats(activity_cube(log)).select("cat_id", "repeat_buyers")
+    """Users who buy in each category on more than one day, at any seller."""
+    days = purchases(log).groupBy("cat_id", "user_id").agg(F.countDistinct("time_stamp").alias("days"))
+    repeat = days.groupBy("cat_id").agg(count_where(F.col("days") > 1).alias("repeat_buyers"))
+    return log.select("cat_id").distinct().join(repeat, "cat_id", "left").fillna(0, ["repeat_buyers"])
 
 
 def category_sales(log: DataFrame) -> DataFrame:
-    return category_stats(activity_cube(log)).select("cat_id", "sales")
+    """Purchase rows of each category."""
+    return log.groupBy("cat_id").agg(count_where(is_action(PURCHASE)).alias("sales"))
 
 
 def active_categories(log: DataFrame) -> DataFrame:
     """Categories with at least one purchase."""
-    return category_stats(activity_cube(log)).where(F.col("sales") > 0).select("cat_id")
+    return purchases(log).select("cat_id").distinct()
 
 
 def item_sales(cand_cube: DataFrame) -> DataFrame:
@@ -73,7 +77,9 @@ def item_sales(cand_cube: DataFrame) -> DataFrame:
 def item_shares(cand_cube: DataFrame, cat_stats: DataFrame) -> DataFrame:
     """Candidate purchases of each (cat, seller, item) over all purchases of
     the category in the whole log."""
-    return item_sales(cand_cube).join(F.broadcast(cat_stats.select("cat_id", "sales").withColumnRenamed("sales", "cat_sales")), "cat_id").select(
+    return item_sales(cand_cube).join(
+        cat_stats.select("cat_id", F.col("sales").alias("cat_sales")), "cat_id"
+    ).select(
         "cat_id",
         "seller_id",
         "item_id",
@@ -82,23 +88,23 @@ def item_shares(cand_cube: DataFrame, cat_stats: DataFrame) -> DataFrame:
 
 
 def item_candidate_sales(log: DataFrame, candidates: DataFrame) -> DataFrame:
-    return item_sales(candidate_cube(activity_cube(log), candidates))
+    """Candidate purchases per (cat, seller, item)."""
+    return candidate_purchases(log, candidates).groupBy("cat_id", "seller_id", "item_id").agg(F.count("*").alias("sales"))
 
 
 def item_category_share(log: DataFrame, candidates: DataFrame) -> DataFrame:
-    cube = activity_cube(log)
-    return item_shares(candidate_cube(cube, candidates), category_stats(cube))
+    """Each item's candidate purchases over all purchases of its category."""
+    return item_shares(activity_cube(candidate_purchases(log, candidates)), category_sales(log))
 
 
-def category_keys(cube: DataFrame, candidates: DataFrame) -> DataFrame:
+def category_keys(cand: DataFrame, stats: DataFrame) -> DataFrame:
     """Every distinct candidate purchase key with its item share and the three
-    category statistics."""
-    cand = candidate_cube(cube, candidates)
-    stats = category_stats(cube)
+    category statistics. ``cand`` is the activity cube of candidate purchases,
+    ``stats`` the table of :func:`category_stats`."""
     keys = cand.select("item_id", "seller_id", "cat_id", "user_id").distinct()
     return (
         keys.join(item_shares(cand, stats), ["cat_id", "seller_id", "item_id"])
-        .join(F.broadcast(stats), "cat_id")
+        .join(stats, "cat_id")
         .select(
             "item_id",
             "seller_id",
@@ -112,10 +118,6 @@ def category_keys(cube: DataFrame, candidates: DataFrame) -> DataFrame:
     )
 
 
-def category_features(log: DataFrame, candidates: DataFrame) -> DataFrame:
-    return category_keys(activity_cube(log), candidates)
-
-
 CATEGORY_STATS_CTE = """
 cat_sellers AS (
   SELECT cat_id, CAST(count(DISTINCT seller_id) AS BIGINT) AS n_sellers,

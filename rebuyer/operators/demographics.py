@@ -12,17 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuyer.operators.activity import activity_cube, candidate_purchases, pair_days, pair_totals, purchases
+from rebuyer.operators.activity import candidate_purchases, purchase_pairs, purchases
+from rebuyer.schemas import USER_LOG_COLUMNS
 from rebuyer.sources.tables import profiles
 
 DEMOGRAPHICS = ("age_range", "gender")
 
 
-def purchases_with_profile(log: DataFrame, user_info: DataFrame) -> DataFrame:
+def purchases_with_profile(log: DataFrame, profile: DataFrame) -> DataFrame:
     """Every purchase row with the user's profile age_range and gender."""
-    return purchases(log).join(profiles(user_info), "user_id", "left").select(
-        "user_id", "item_id", "cat_id", "seller_id", "brand_id", "time_stamp", "action_type", "age_range", "gender"
-    )
+    return purchases(log).join(profile, "user_id", "left").select(*USER_LOG_COLUMNS, *DEMOGRAPHICS)
 
 
 def weighted_modes(votes: DataFrame, key: str, weight: str, columns: dict[str, str]) -> DataFrame:
@@ -50,7 +49,7 @@ def seller_modes(totals: DataFrame, profile: DataFrame) -> DataFrame:
 
 
 def seller_demographic_mode(log: DataFrame, user_info: DataFrame) -> DataFrame:
-    return seller_modes(pair_totals(pair_days(activity_cube(log))), profiles(user_info))
+    return seller_modes(purchase_pairs(log), profiles(user_info))
 
 
 def imputed_pairs(totals: DataFrame, candidates: DataFrame, profile: DataFrame, modes: DataFrame) -> DataFrame:
@@ -74,14 +73,12 @@ def imputed_pairs(totals: DataFrame, candidates: DataFrame, profile: DataFrame,
     )
 
 
-def impute_seller_mode(log: DataFrame, user_info: DataFrame, candidates: DataFrame) -> DataFrame:
+def impute_seller_mode(log: DataFrame, candidates: DataFrame, profile: DataFrame, modes: DataFrame) -> DataFrame:
     """One row per candidate purchase row (identical rows kept) with the
-    imputed age_range and gender. The row-level joins are against one-row-
-    per-key tables (profiles, seller modes), so adaptive execution can split
-    a hot shopper's or seller's partition of the log side."""
-    totals = pair_totals(pair_days(activity_cube(log)))
-    profile = profiles(user_info)
-    modes = seller_modes(totals, profile)
+    imputed age_range and gender. ``profile`` and ``modes`` (of
+    :func:`seller_modes`) should be stored tables: adaptive execution splits a
+    hot shopper or seller only if both sides of the join come straight from a
+    shuffle, not from an aggregate."""
     rows = candidate_purchases(log, candidates).select("user_id", "seller_id")
     return (
         rows.join(profile, "user_id", "left")
@@ -101,12 +98,6 @@ def user_modes(imputed: DataFrame) -> DataFrame:
     return weighted_modes(imputed, "user_id", "purchases", {"age_range": "age_mode", "gender": "gender_mode"})
 
 
-def user_demographic_mode(log: DataFrame, user_info: DataFrame, candidates: DataFrame) -> DataFrame:
-    totals = pair_totals(pair_days(activity_cube(log)))
-    profile = profiles(user_info)
-    return user_modes(imputed_pairs(totals, candidates, profile, seller_modes(totals, profile)))
-
-
 def resolve_demographics(users: DataFrame, modes: DataFrame, profile: DataFrame) -> DataFrame:
     """Per user: the imputed mode where known, else the profile value."""
     return (
@@ -121,14 +112,6 @@ def resolve_demographics(users: DataFrame, modes: DataFrame, profile: DataFrame)
     )
 
 
-def resolve_user_demographics(log: DataFrame, user_info: DataFrame, candidates: DataFrame) -> DataFrame:
-    totals = pair_totals(pair_days(activity_cube(log)))
-    profile = profiles(user_info)
-    modes = user_modes(imputed_pairs(totals, candidates, profile, seller_modes(totals, profile)))
-    users = totals.select("user_id").distinct()
-    return resolve_demographics(users, modes, profile)
-
-
 PROFILE_CTE = """
 prof AS (SELECT user_id, min(age_range) AS age_range, min(gender) AS gender FROM user_info GROUP BY user_id)
 """

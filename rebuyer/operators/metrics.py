@@ -95,6 +95,29 @@ def evaluate_folds(stacked: DataFrame) -> DataFrame:
     return sizes.join(roc_auc(stacked), ["fold", "model"]).select("fold", "model", "n_rows", "n_positive", "auc")
 
 
+def learner_quality(scores: DataFrame, names: list[str], cut: float = 0.5) -> DataFrame:
+    """Per (learner, fold): the fitted rows of each label, how many of them
+    the model labels rightly, and the AUC on the rows it has not seen.
+
+    ``scores`` holds ``<name>_score`` per learner, ``label``, ``fold`` and
+    ``held_out``. The AUC is NULL where the fold lacks either label."""
+    cells = F.array(*[F.struct(F.lit(n).alias("model"), F.col(f"{n}_score").alias("score")) for n in names])
+    stacked = scores.select("fold", "label", "held_out", F.inline(cells))
+    fitted = confusion_counts(stacked.where(~F.col("held_out")), cut).select(
+        "fold",
+        "model",
+        (F.col("tn") + F.col("fp")).alias("train_negatives"),
+        (F.col("tp") + F.col("fn")).alias("train_positives"),
+        F.col("tn").alias("train_tn"),
+        F.col("tp").alias("train_tp"),
+    )
+    held = roc_auc(stacked.where("held_out").select("fold", "model", "score", "label"))
+    return fitted.join(held, ["fold", "model"], "left").select(
+        F.col("model").alias("learner"), "fold", "train_negatives", "train_positives", "train_tn", "train_tp",
+        F.col("auc").alias("holdout_auc"),
+    )
+
+
 def blend_oof(scored: DataFrame) -> DataFrame:
     """Per fold: rows, positives and the AUC of the blended score against
     each row's own label."""
@@ -145,6 +168,22 @@ def blend_predict(fold_scores: DataFrame) -> DataFrame:
     return avg.select("user_id", "seller_id", score.alias("score")).withColumn("label", round_label("score"))
 
 
+def seller_target_list(predictions: DataFrame) -> DataFrame:
+    """Each seller's scored shoppers from the likeliest to return to the
+    least, with the returns to expect from all down to this one. Scores are
+    summed as whole millionths, so the order of adding never shows."""
+    micros = F.round(F.col("score") * 1_000_000).cast("bigint")
+    scored = predictions.select("seller_id", "user_id", (-micros).alias("below"), micros.alias("micros"), F.lit(1).cast("bigint").alias("one"))
+    ranked = running_sums(scored, ["seller_id"], ["below", "user_id"], ["one", "micros"])
+    return ranked.select(
+        "seller_id",
+        F.col("cum_one").alias("position"),
+        "user_id",
+        (F.col("micros") / 1_000_000).alias("score"),
+        (F.col("cum_micros") / 1_000_000).alias("expected_returns"),
+    )
+
+
 def attach_predictions(pairs: DataFrame, predictions: DataFrame) -> DataFrame:
     """The predicted label and score on each scoring row, matched by key.
     Repeated scoring rows are kept; pairs without a prediction get NULL."""
@@ -218,6 +257,13 @@ WITH a AS (SELECT user_id, seller_id, (avg(svm_score) + avg(rf_score)) / 2 AS sc
 SELECT user_id, seller_id, score, CAST(CASE WHEN score > 0.5 THEN 1 ELSE 0 END AS INTEGER) AS label FROM a
 """
 
+SELLER_TARGET_LIST_SQL = f"""
+WITH b AS (SELECT user_id, seller_id, CAST(round(score * 1000000) AS BIGINT) AS m FROM ({BLEND_PREDICT_SQL}))
+SELECT seller_id, CAST(row_number() OVER w AS BIGINT) AS position, user_id, m / 1000000 AS score,
+       CAST(sum(m) OVER w AS BIGINT) / 1000000 AS expected_returns
+FROM b WINDOW w AS (PARTITION BY seller_id ORDER BY m DESC, user_id ROWS UNBOUNDED PRECEDING)
+"""
+
 ATTACH_PREDICTIONS_SQL = f"""
 WITH b AS ({BLEND_PREDICT_SQL})
 SELECT t.user_id, t.seller_id, b.label FROM test_pairs t

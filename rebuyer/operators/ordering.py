@@ -4,7 +4,7 @@ A window ordered over a whole group (all pairs of one label, all scores of
 one fold) runs in as many tasks as there are groups. Instead, the order
 column is cut into ranges at approximate quantiles, each (group, range) is
 totalled, the totals are turned into offsets on that small table -- at most
-groups x buckets rows, so broadcasting it is safe -- and the running total is
+groups x buckets rows -- and the running total is
 finished inside each (group, range) with an ordinary window, which runs in
 parallel across ranges.
 """
@@ -60,7 +60,7 @@ def running_sums(
     )
     ordering = [F.desc(c) if descending else F.asc(c) for c in order_cols]
     inside = Window.partitionBy(*group_cols, BUCKET).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
-    joined = bucketed.join(F.broadcast(offsets), [*group_cols, BUCKET])
+    joined = bucketed.join(offsets, [*group_cols, BUCKET])
     return joined.select(
         *df.columns,
         *[(F.col(f"_off_{v}") + F.sum(v).over(inside)).alias(f"cum_{v}") for v in value_cols],

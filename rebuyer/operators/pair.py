@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuyer.operators.activity import activity_cube, pair_days, pair_totals
-from rebuyer.operators.category import CANDIDATE_PURCHASES_CTE, CATEGORY_STATS_CTE, ITEM_SHARE_CTE, category_keys
+from rebuyer.operators.activity import activity_cube, lookup_entity, pair_days, pair_totals, purchase_pairs
+from rebuyer.operators.category import CANDIDATE_PURCHASES_CTE, CATEGORY_STATS_CTE, ITEM_SHARE_CTE
 
 
 def _zero(col: str) -> F.Column:
@@ -42,11 +42,12 @@ def pair_activity_all_actions(totals: DataFrame, candidates: DataFrame) -> DataF
 
 
 def pair_activity(log: DataFrame, candidates: DataFrame) -> DataFrame:
-    return pair_activity_coded(pair_totals(pair_days(activity_cube(log))), candidates)
+    return pair_activity_coded(purchase_pairs(log), candidates)
 
 
 def pair_activity_all(log: DataFrame, candidates: DataFrame) -> DataFrame:
-    return pair_activity_all_actions(pair_totals(pair_days(activity_cube(log))), candidates)
+    mine = lookup_entity(log, candidates)
+    return pair_activity_all_actions(pair_totals(pair_days(activity_cube(mine))), candidates)
 
 
 def pair_category_stats(keys: DataFrame) -> DataFrame:
@@ -63,16 +64,6 @@ def pair_category_stats(keys: DataFrame) -> DataFrame:
     )
 
 
-def pair_share_stats(log: DataFrame, candidates: DataFrame) -> DataFrame:
-    stats = pair_category_stats(category_keys(activity_cube(log), candidates))
-    return stats.select("user_id", "seller_id", "share_max", "share_min", "share_mean")
-
-
-def pair_category_max(log: DataFrame, candidates: DataFrame) -> DataFrame:
-    stats = pair_category_stats(category_keys(activity_cube(log), candidates))
-    return stats.select("user_id", "seller_id", "cat_sellers_max", "cat_repeat_buyers_max", "cat_sales_max")
-
-
 PAIR_ACTIVITY_SQL = """
 WITH cand AS (SELECT DISTINCT user_id, seller_id FROM train_pairs),
 b AS (SELECT user_id, seller_id, count(DISTINCT time_stamp) AS d, count(*) AS n

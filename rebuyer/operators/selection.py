@@ -99,6 +99,16 @@ def select_k_best(scores: DataFrame, k: int = 23) -> DataFrame:
     return top_k(scores, k).select("feature_index", "feature", "score")
 
 
+def feature_drift(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Mean and deviation of each feature over two feature tables."""
+
+    def named(df: DataFrame, side: str) -> DataFrame:
+        stats = standardize(df)
+        return stats.select("feature_index", "feature", F.col("mean").alias(f"{side}_mean"), F.col("std").alias(f"{side}_std"))
+
+    return named(train, "train").join(named(test, "test"), ["feature_index", "feature"])
+
+
 def standardize(features_df: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Mean and population standard deviation of each feature (NULL as 0)."""
     feats = FEATURES if features is None else features

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rebuyer.functions.expressions import count_where, sum_long
-from rebuyer.operators.activity import activity_cube, candidate_cube, pair_days, pair_totals
+from rebuyer.functions.expressions import count_where, is_action, sum_long
+from rebuyer.operators.activity import activity_cube, candidate_purchases, purchase_pairs, purchases
+from rebuyer.schemas import CART, FAVOURITE, PURCHASE
+from rebuyer.sources.tables import labelled_candidates
 
 
 def seller_counts(totals: DataFrame) -> DataFrame:
@@ -27,42 +29,47 @@ def seller_counts(totals: DataFrame) -> DataFrame:
     )
 
 
-def _seller_counts_of(log: DataFrame) -> DataFrame:
-    return seller_counts(pair_totals(pair_days(activity_cube(log))))
+def seller_action_counts(log: DataFrame) -> DataFrame:
+    actions = {"purchases": PURCHASE, "favourites": FAVOURITE, "carts": CART}
+    return log.groupBy("seller_id").agg(*[count_where(is_action(code)).alias(name) for name, code in actions.items()])
 
 
-def seller_action_counts(log: DataFrame) -> DataFrame:
-    return _seller_counts_of(log).select("seller_id", "purchases", "favourites", "carts")
+def purchase_counts(log: DataFrame) -> DataFrame:
+    """Distinct buyers and repeat buyers of every seller with purchases."""
+    return purchase_pairs(log).groupBy("seller_id").agg(
+        F.count("*").alias("buyers"), count_where(F.col("buy_days") > 1).alias("repeat_buyers")
+    )
+
+
+def _of_every_seller(log: DataFrame, column: str) -> DataFrame:
+    """``column`` of the purchase counts, 0 for sellers without purchases."""
+    counts = purchase_counts(log).select("seller_id", column)
+    return log.select("seller_id").distinct().join(counts, "seller_id", "left").fillna(0, [column])
 
 
 def seller_buyer_count(log: DataFrame) -> DataFrame:
-    return _seller_counts_of(log).select("seller_id", "buyers")
+    return _of_every_seller(log, "buyers")
 
 
 def seller_repeat_buyers(log: DataFrame) -> DataFrame:
-    return _seller_counts_of(log).select("seller_id", "repeat_buyers")
+    return _of_every_seller(log, "repeat_buyers")
 
 
-def approx_seller_buyers(log: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct buyers per seller, one pass over
-    the log with no pair-grain shuffle. With rsd 0.01 the relative standard
-    error is 1%, a fifth of the allowed 5%, and small counts fall in the
-    linear-counting range where the estimate is practically exact."""
+def approx_seller_buyers(log: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """Estimate of distinct buyers per seller, one pass over the log with no
+    pair-grain shuffle. The sketch of a seller with few buyers stays small; with
+    2^14 registers the relative standard error is under 1%."""
+    buyer = F.when(is_action(PURCHASE), F.col("user_id"))
     return log.groupBy("seller_id").agg(
-        F.coalesce(
-            F.approx_count_distinct(F.when(F.col("action_type") == 2, F.col("user_id")), rsd=relative_sd),
-            F.lit(0),
-        )
-        .cast("bigint")
-        .alias("buyers_estimate")
-    )
+        F.hll_sketch_estimate(F.hll_sketch_agg(buyer, log2_registers)).cast("bigint").alias("buyers_estimate")
+    ).fillna(0, ["buyers_estimate"])
 
 
 def top_sellers_by_repeat_buyers(log: DataFrame, k: int = 20) -> DataFrame:
     """The k sellers with the most repeat buyers (ties by seller_id), with
     their repeat rate. The ranking runs on the seller table, which holds one
     row per seller; only the top k rows reach the single ordered task."""
-    counts = _seller_counts_of(log).where(F.col("buyers") > 0)
+    counts = purchase_counts(log)
     top = counts.orderBy(F.desc("repeat_buyers"), F.asc("seller_id")).limit(k)
     window = Window.orderBy(F.desc("repeat_buyers"), F.asc("seller_id"))
     return top.select(
@@ -77,22 +84,20 @@ def top_sellers_by_repeat_buyers(log: DataFrame, k: int = 20) -> DataFrame:
 SALES_DAY = 1111
 
 
-def repeat_by_first_day(pair_day: DataFrame, sales_day: int = SALES_DAY) -> DataFrame:
-    """Per seller with purchases: buyers whose first purchase day there was
-    the sales day and buyers who first bought earlier (or later), each with
-    how many of them bought on more than one day and that share. Day codes
-    order as month*100+day within the log's one-year window."""
-    pairs = (
-        pair_day.where(F.col("purchases") > 0)
-        .groupBy("user_id", "seller_id")
-        .agg(F.min("time_stamp").alias("first_day"), F.count("*").alias("days"))
-    )
+def repeat_by_first_day(log: DataFrame, pairs: DataFrame, sales_day: int = SALES_DAY) -> DataFrame:
+    """Per seller, over its labelled pairs: shoppers whose first purchase there
+    fell on the sales day and those who first bought on another day, each with
+    how many came back in the months after the log (label 1) and that share.
+    The label covers the same time for both groups; the log itself ends just
+    after the sales day."""
+    first = purchases(log).groupBy("user_id", "seller_id").agg(F.min("time_stamp").alias("first_day"))
+    pairs = labelled_candidates(pairs).join(first, ["user_id", "seller_id"])
     on_day = F.col("first_day") == F.lit(sales_day)
     counts = pairs.groupBy("seller_id").agg(
         count_where(on_day).cast("bigint").alias("sales_day_buyers"),
-        count_where(on_day & (F.col("days") > 1)).cast("bigint").alias("sales_day_repeat"),
+        count_where(on_day & (F.col("label") == 1)).cast("bigint").alias("sales_day_repeat"),
         count_where(~on_day).cast("bigint").alias("other_buyers"),
-        count_where(~on_day & (F.col("days") > 1)).cast("bigint").alias("other_repeat"),
+        count_where(~on_day & (F.col("label") == 1)).cast("bigint").alias("other_repeat"),
     )
     return counts.select(
         "seller_id",
@@ -139,11 +144,11 @@ def item_repeat_stats(cand_cube: DataFrame) -> DataFrame:
 
 
 def seller_item_sales_stats(log: DataFrame, candidates: DataFrame) -> DataFrame:
-    return item_sales_stats(candidate_cube(activity_cube(log), candidates))
+    return item_sales_stats(activity_cube(candidate_purchases(log, candidates)))
 
 
 def seller_item_repeat_stats(log: DataFrame, candidates: DataFrame) -> DataFrame:
-    return item_repeat_stats(candidate_cube(activity_cube(log), candidates))
+    return item_repeat_stats(activity_cube(candidate_purchases(log, candidates)))
 
 
 SELLER_COUNTS_CTE = """
@@ -200,11 +205,13 @@ FROM per_item GROUP BY seller_id
 """
 
 SELLER_REPEAT_RATE_BY_DAY_SQL = """
-WITH p AS (SELECT user_id, seller_id, min(time_stamp) AS first_day, count(DISTINCT time_stamp) AS days
+WITH f AS (SELECT user_id, seller_id, min(time_stamp) AS first_day
            FROM user_log WHERE action_type = 2 GROUP BY user_id, seller_id),
+t AS (SELECT user_id, seller_id, max(label) AS label FROM train_pairs GROUP BY user_id, seller_id),
+p AS (SELECT f.*, t.label FROM f JOIN t ON f.user_id = t.user_id AND f.seller_id = t.seller_id),
 c AS (SELECT seller_id,
-             count_if(first_day = 1111) AS a, count_if(first_day = 1111 AND days > 1) AS ar,
-             count_if(first_day <> 1111) AS b, count_if(first_day <> 1111 AND days > 1) AS br
+             count_if(first_day = 1111) AS a, count_if(first_day = 1111 AND label = 1) AS ar,
+             count_if(first_day <> 1111) AS b, count_if(first_day <> 1111 AND label = 1) AS br
       FROM p GROUP BY seller_id)
 SELECT seller_id, CAST(a AS BIGINT) AS sales_day_buyers, CAST(ar AS BIGINT) AS sales_day_repeat,
        CASE WHEN a = 0 THEN NULL ELSE CAST(ar AS DOUBLE) / a END AS sales_day_repeat_rate,

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuyer.functions.expressions import count_where, sum_long
-from rebuyer.operators.activity import activity_cube, pair_days, pair_totals, user_days
+from rebuyer.functions.expressions import count_where, is_action, sum_long
+from rebuyer.operators.activity import purchase_pairs
+from rebuyer.schemas import CART, CLICK, FAVOURITE, PURCHASE
 
 
 def user_activity(totals: DataFrame, user_day: DataFrame) -> DataFrame:
@@ -26,21 +27,27 @@ def user_activity(totals: DataFrame, user_day: DataFrame) -> DataFrame:
     return counts.join(days, "user_id")
 
 
-def _user_activity_of(log: DataFrame) -> DataFrame:
-    pd_ = pair_days(activity_cube(log))
-    return user_activity(pair_totals(pd_), user_days(pd_))
-
-
 def user_action_counts(log: DataFrame) -> DataFrame:
-    return _user_activity_of(log).select("user_id", "purchases", "favourites", "carts", "clicks")
+    """Purchases, favourites, cart adds and clicks per shopper."""
+    actions = {"purchases": PURCHASE, "favourites": FAVOURITE, "carts": CART, "clicks": CLICK}
+    return log.groupBy("user_id").agg(*[count_where(is_action(code)).alias(name) for name, code in actions.items()])
 
 
 def user_active_days(log: DataFrame) -> DataFrame:
-    return _user_activity_of(log).select("user_id", "buy_days", "click_days")
+    """Distinct purchase days and click days per shopper."""
+    days = log.groupBy("user_id", "time_stamp").agg(
+        F.bool_or(is_action(PURCHASE)).alias("bought"), F.bool_or(is_action(CLICK)).alias("clicked")
+    )
+    dated = F.col("time_stamp").isNotNull()
+    return days.groupBy("user_id").agg(
+        count_where(dated & F.col("bought")).alias("buy_days"), count_where(dated & F.col("clicked")).alias("click_days")
+    )
 
 
 def user_repeat_sellers(log: DataFrame) -> DataFrame:
-    return _user_activity_of(log).select("user_id", "repeat_sellers")
+    """Sellers each shopper bought from on more than one day."""
+    repeat = purchase_pairs(log).groupBy("user_id").agg(count_where(F.col("buy_days") > 1).alias("repeat_sellers"))
+    return log.select("user_id").distinct().join(repeat, "user_id", "left").fillna(0, ["repeat_sellers"])
 
 
 USER_ACTION_COUNTS_SQL = """

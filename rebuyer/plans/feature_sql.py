@@ -195,3 +195,15 @@ SELECT user_id, seller_id, CAST(user_id AS VARCHAR) || '+' || CAST(seller_id AS
        user_id AS parsed_user_id, seller_id AS parsed_seller_id
 FROM (SELECT DISTINCT user_id, seller_id FROM train_pairs)
 """
+
+BUILD_BACKTEST_FEATURES_SQL = f"""
+WITH dated AS (
+  SELECT * FROM user_log WHERE time_stamp // 100 BETWEEN 1 AND 12 AND time_stamp % 100 >= 1 AND time_stamp % 100 <=
+    CASE WHEN time_stamp // 100 = 2 THEN 29 WHEN time_stamp // 100 IN (4, 6, 9, 11) THEN 30 ELSE 31 END),
+later AS (SELECT DISTINCT user_id, seller_id FROM dated WHERE action_type = 2 AND time_stamp > 831),
+history AS (SELECT * FROM dated WHERE time_stamp <= 831),
+bought AS (
+  SELECT DISTINCT h.user_id, h.seller_id, CAST(l.user_id IS NOT NULL AS INTEGER) AS label
+  FROM history h LEFT JOIN later l ON h.user_id = l.user_id AND h.seller_id = l.seller_id WHERE h.action_type = 2)
+SELECT * FROM ({BUILD_FEATURES_SQL.replace("user_log", "history").replace("train_pairs", "bought")})
+"""

@@ -11,12 +11,14 @@ pairs in batches cannot change their features.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuyer.operators.activity import activity_cube, candidate_cube, pair_days, pair_totals, user_days_of_cube
-from rebuyer.operators.category import category_keys
+from rebuyer.functions.expressions import is_valid_day
+from rebuyer.operators.activity import activity_cube, candidate_cube, pair_days, pair_totals, purchases, user_days_of_cube
+from rebuyer.operators.category import category_keys, category_stats
 from rebuyer.operators.demographics import imputed_pairs, resolve_demographics, seller_modes, user_modes
 from rebuyer.operators.pair import pair_category_stats
 from rebuyer.operators.seller import item_stats, seller_counts
@@ -46,9 +48,24 @@ class FeatureTables:
         self.cube = stage(activity_cube(self.log), self.stage_dir, "activity_cube")
         self.pair_day = pair_days(self.cube)
         self.totals = stage(pair_totals(self.pair_day), self.stage_dir, "pair_totals")
-        self.profile = profiles(self.user_info)
+        self.profile = stage(profiles(self.user_info), self.stage_dir, "profiles")
         self.pop = distinct_pairs(self.population) if self.population is not None else None
-        self.seller_modes = seller_modes(self.totals, self.profile)
+
+    @cached_property
+    def candidate_purchases(self) -> DataFrame:
+        """The cube of the population's purchases."""
+        return stage(candidate_cube(self.cube, self.pop), self.stage_dir, "candidate_purchases")
+
+    @cached_property
+    def seller_modes(self) -> DataFrame:
+        return stage(seller_modes(self.totals, self.profile), self.stage_dir, "seller_modes")
+
+    @cached_property
+    def seller_table(self) -> DataFrame:
+        """All seller-grain features. Stored before it is joined to pairs, so
+        that adaptive execution can split the pairs of a hot seller."""
+        table = self.sellers().join(self.item_stats(), "seller_id", "left")
+        return stage(table, self.stage_dir, "seller_table")
 
     def users(self) -> DataFrame:
         """user_id plus the six activity features of every user in the log."""
@@ -87,7 +104,7 @@ class FeatureTables:
         )
 
     def item_stats(self) -> DataFrame:
-        return item_stats(candidate_cube(self.cube, self.pop)).select(
+        return item_stats(self.candidate_purchases).select(
             "seller_id",
             F.col("sales_max").alias("item_sales_max"),
             F.col("sales_min").alias("item_sales_min"),
@@ -116,7 +133,8 @@ class FeatureTables:
         return self.totals.select("user_id", "seller_id", *cols)
 
     def pair_category(self) -> DataFrame:
-        return pair_category_stats(category_keys(self.cube, self.pop)).select(
+        stats = stage(category_stats(self.cube), self.stage_dir, "category_stats")
+        return pair_category_stats(category_keys(self.candidate_purchases, stats)).select(
             "user_id",
             "seller_id",
             F.col("share_max").alias("item_share_max"),
@@ -135,8 +153,7 @@ class FeatureTables:
         keyed = (
             cand.join(self.pair_columns(scope), ["user_id", "seller_id"], "left")
             .join(self.pair_category(), ["user_id", "seller_id"], "left")
-            .join(self.sellers(), "seller_id", "left")
-            .join(self.item_stats(), "seller_id", "left")
+            .join(self.seller_table, "seller_id", "left")
         )
         counts = {"seller_sales", "seller_buyers", "seller_repeat_buyers", "seller_favs", "seller_carts"}
         counts |= {"pair_buy_days", "pair_favs", "pair_carts", "pair_buys"}
@@ -147,10 +164,8 @@ class FeatureTables:
     def all_features(self, cand: DataFrame, scope: str = "coded") -> DataFrame:
         """All 31 features for each candidate row of ``cand``."""
         seller_pair = self.seller_pair_features(cand, scope)
-        log_users = self.users()
-        users = log_users.select("user_id").unionByName(cand.select("user_id")).distinct()
-        demo = self.demographics(users)
-        joined = seller_pair.join(log_users, "user_id", "left").join(demo, "user_id", "left")
+        demo = self.demographics(cand.select("user_id").distinct())
+        joined = seller_pair.join(self.users(), "user_id", "left").join(demo, "user_id", "left")
         extra = [c for c in cand.columns if c not in ("user_id", "seller_id")]
         user_cols = [
             _zero(c).alias(c) if c not in ("user_age_range", "user_gender") else F.col(c) for c in USER_FEATURES
@@ -181,6 +196,16 @@ def build_features(
     return tables.all_features(cand, pair_scope)
 
 
+def backtest_features(log: DataFrame, user_info: DataFrame, cutoff: int, stage_dir: str | None = None) -> DataFrame:
+    """Features of every pair that bought up to the day code ``cutoff``, from
+    the log up to that day alone, labelled 1 if the pair bought again later."""
+    dated = log.where(is_valid_day("time_stamp"))
+    history, outcome = dated.where(F.col("time_stamp") <= cutoff), dated.where(F.col("time_stamp") > cutoff)
+    later = distinct_pairs(purchases(outcome)).withColumn("label", F.lit(1))
+    pairs = distinct_pairs(purchases(history)).join(later, ["user_id", "seller_id"], "left").fillna(0, ["label"])
+    return build_features(history, user_info, stage(pairs, stage_dir, "pairs"), stage_dir=stage_dir)
+
+
 def seller_pair_features(
     log: DataFrame, user_info: DataFrame, pairs: DataFrame, stage_dir: str | None = None
 ) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebuyer.functions import expressions as ex
-from rebuyer.models.learners import FoldEnsemble, fit_select_scale
-from rebuyer.operators import activity, category, demographics, metrics, pair, quality, selection, seller, user
+from rebuyer.models.learners import FoldEnsemble, Learner, both_learners, fit_select_scale, logistic_learner
+from rebuyer.operators import activity, brand, category, demographics, metrics, pair, quality, selection, seller, timing, user
 from rebuyer.plans import features as feat
 from rebuyer.plans import training
 from rebuyer.session import checkpoint_root, work_dir
@@ -36,17 +36,21 @@ def _stage_dir(spark: SparkSession, job: str) -> str:
     return work_dir(spark, "rebuyer", job, "stage")
 
 
-def _staged_cube(spark: SparkSession, log: DataFrame, job: str) -> tuple[DataFrame, str]:
-    """The activity cube written once for a job whose plan uses it in
-    several branches, so the log is scanned and shuffled once."""
-    folder = _stage_dir(spark, job)
-    return stage(activity.activity_cube(log), folder, "activity_cube"), folder
+def _staged_totals(spark: SparkSession, log: DataFrame, job: str) -> DataFrame:
+    """The pair totals, written once for a job whose plan uses them in
+    several branches."""
+    cube = activity.activity_cube(log)
+    return stage(activity.pair_totals(activity.pair_days(cube)), _stage_dir(spark, job), "pair_totals")
 
 
-def _staged_totals(spark: SparkSession, log: DataFrame, job: str) -> tuple[DataFrame, DataFrame]:
-    """The staged cube and the pair totals staged from it."""
-    cube, folder = _staged_cube(spark, log, job)
-    return cube, stage(activity.pair_totals(activity.pair_days(cube)), folder, "pair_totals")
+def _category_keys(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Candidate purchase keys with their category statistics, from one stored
+    table of the statistics and one of the candidate purchases."""
+    log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
+    folder = _stage_dir(spark, job)
+    stats = stage(category.category_stats(activity.activity_cube(log)), folder, "category_stats")
+    bought = stage(activity.activity_cube(activity.candidate_purchases(log, pairs)), folder, "candidate_purchases")
+    return category.category_keys(bought, stats)
 
 
 # Row selections -------------------------------------------------------------
@@ -110,29 +114,25 @@ def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_seller_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sellers with any row in each category."""
     (log,) = _read(spark, data_dir, "user_log")
-    cube, _ = _staged_cube(spark, log, "category_seller_count")
-    return category.category_stats(cube).select("cat_id", "n_sellers")
+    return category.category_seller_count(log)
 
 
 def category_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shoppers buying in each category on more than one day, at any seller."""
     (log,) = _read(spark, data_dir, "user_log")
-    cube, _ = _staged_cube(spark, log, "category_repeat_buyers")
-    return category.category_stats(cube).select("cat_id", "repeat_buyers")
+    return category.category_repeat_buyers(log)
 
 
 def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchase rows of each category."""
     (log,) = _read(spark, data_dir, "user_log")
-    cube, _ = _staged_cube(spark, log, "category_sales")
-    return category.category_stats(cube).select("cat_id", "sales")
+    return category.category_sales(log)
 
 
 def active_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories with at least one purchase."""
     (log,) = _read(spark, data_dir, "user_log")
-    cube, _ = _staged_cube(spark, log, "active_categories")
-    return category.category_stats(cube).where(F.col("sales") > 0).select("cat_id")
+    return category.active_categories(log)
 
 
 def item_candidate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,15 +144,12 @@ def item_candidate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's candidate purchases over all purchases of its category."""
     log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
-    cube, _ = _staged_cube(spark, log, "item_category_share")
-    return category.item_shares(activity.candidate_cube(cube, pairs), category.category_stats(cube))
+    return category.item_category_share(log, pairs)
 
 
 def category_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item share and the three category statistics of every distinct candidate purchase key."""
-    log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
-    cube, _ = _staged_cube(spark, log, "category_features")
-    return category.category_keys(cube, pairs)
+    return _category_keys(spark, data_dir, "category_features")
 
 
 # Seller statistics ----------------------------------------------------------
@@ -189,9 +186,21 @@ def top_sellers_by_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def seller_repeat_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per seller: repeat buying of sales-day first buyers against the rest."""
+    """Per seller: how many sales-day first buyers came back, against the rest."""
+    log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
+    return seller.repeat_by_first_day(log, pairs)
+
+
+def brand_repeat_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brand: buyers, repeat buyers and the sales day's share of its sales."""
     (log,) = _read(spark, data_dir, "user_log")
-    return seller.repeat_by_first_day(activity.pair_days(activity.activity_cube(log)))
+    return brand.brand_repeat_stats(log)
+
+
+def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of pairs that bought again within so many days."""
+    (log,) = _read(spark, data_dir, "user_log")
+    return timing.repeat_purchase_curve(log)
 
 
 def seller_item_sales_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,16 +244,14 @@ def pair_activity_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_share_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per candidate pair: max, min and mean item share over its distinct purchased items."""
-    log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
-    cube, _ = _staged_cube(spark, log, "pair_share_stats")
-    return pair.pair_category_stats(category.category_keys(cube, pairs)).select("user_id", "seller_id", "share_max", "share_min", "share_mean")
+    stats = pair.pair_category_stats(_category_keys(spark, data_dir, "pair_share_stats"))
+    return stats.select("user_id", "seller_id", "share_max", "share_min", "share_mean")
 
 
 def pair_category_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per candidate pair: the largest category statistics among its purchase categories."""
-    log, pairs = _read(spark, data_dir, "user_log", "train_pairs")
-    cube, _ = _staged_cube(spark, log, "pair_category_max")
-    return pair.pair_category_stats(category.category_keys(cube, pairs)).select("user_id", "seller_id", "cat_sellers_max", "cat_repeat_buyers_max", "cat_sales_max")
+    stats = pair.pair_category_stats(_category_keys(spark, data_dir, "pair_category_max"))
+    return stats.select("user_id", "seller_id", "cat_sellers_max", "cat_repeat_buyers_max", "cat_sales_max")
 
 
 # Shopper statistics ---------------------------------------------------------
@@ -253,43 +260,43 @@ def pair_category_max(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, favourites, cart adds and clicks per shopper."""
     (log,) = _read(spark, data_dir, "user_log")
-    cube, totals = _staged_totals(spark, log, "user_action_counts")
-    return user.user_activity(totals, activity.user_days_of_cube(cube)).select("user_id", "purchases", "favourites", "carts", "clicks")
+    return user.user_action_counts(log)
 
 
 def user_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct purchase days and click days per shopper."""
     (log,) = _read(spark, data_dir, "user_log")
-    cube, totals = _staged_totals(spark, log, "user_active_days")
-    return user.user_activity(totals, activity.user_days_of_cube(cube)).select("user_id", "buy_days", "click_days")
+    return user.user_active_days(log)
 
 
 def user_repeat_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers each shopper bought from on more than one day."""
     (log,) = _read(spark, data_dir, "user_log")
-    cube, totals = _staged_totals(spark, log, "user_repeat_sellers")
-    return user.user_activity(totals, activity.user_days_of_cube(cube)).select("user_id", "repeat_sellers")
+    return user.user_repeat_sellers(log)
 
 
 def purchases_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase row with the shopper's profile age range and gender."""
     log, info = _read(spark, data_dir, "user_log", "user_info")
-    return demographics.purchases_with_profile(log, info)
+    profile = stage(profiles(info), _stage_dir(spark, "purchases_with_profile"), "profiles")
+    return demographics.purchases_with_profile(log, profile)
 
 
 def impute_seller_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate purchase row with missing demographics filled from the seller's mode."""
     log, info, pairs = _read(spark, data_dir, "user_log", "user_info", "train_pairs")
-    return demographics.impute_seller_mode(log, info, pairs)
+    folder = _stage_dir(spark, "impute_seller_mode")
+    profile = stage(profiles(info), folder, "profiles")
+    modes = stage(demographics.seller_modes(activity.purchase_pairs(log), profile), folder, "seller_modes")
+    return demographics.impute_seller_mode(log, pairs, profile, modes)
 
 
 def _demographic_tables(spark: SparkSession, data_dir: str, job: str):
     log, info, pairs = _read(spark, data_dir, "user_log", "user_info", "train_pairs")
-    _, totals = _staged_totals(spark, log, job)
-    profile = profiles(info)
-    modes = demographics.user_modes(
-        demographics.imputed_pairs(totals, pairs, profile, demographics.seller_modes(totals, profile))
-    )
+    totals, folder = _staged_totals(spark, log, job), _stage_dir(spark, job)
+    profile = stage(profiles(info), folder, "profiles")
+    by_seller = stage(demographics.seller_modes(totals, profile), folder, "seller_modes")
+    modes = demographics.user_modes(demographics.imputed_pairs(totals, pairs, profile, by_seller))
     return totals, profile, modes
 
 
@@ -371,6 +378,15 @@ def build_features_all_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_feature_table(df, os.path.join(folder, "features"))
 
 
+def build_backtest_features(spark: SparkSession, data_dir: str, cutoff: int = 831) -> DataFrame:
+    """A labelled table from the log alone: features up to the cutoff day,
+    labels from after it, to test the model over time."""
+    log, info = _read(spark, data_dir, "user_log", "user_info")
+    folder = work_dir(spark, "rebuyer", "build_backtest_features")
+    df = feat.backtest_features(log, info, cutoff, stage_dir=os.path.join(folder, "stage"))
+    return write_feature_table(df, os.path.join(folder, "features"))
+
+
 def feature_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training features written to storage and read back with their
     schema. Writing replaces any table already at the path."""
@@ -401,6 +417,11 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.standardize(training_features(spark, data_dir))
 
 
+def pair_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and deviation of each feature over training and scoring pairs."""
+    return selection.feature_drift(training_features(spark, data_dir), scoring_features(spark, data_dir))
+
+
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five label-stratified folds of the labelled pairs in key order."""
     (pairs,) = _read(spark, data_dir, "train_pairs")
@@ -467,6 +488,13 @@ def blend_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.blend_predict(scores)
 
 
+def seller_target_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every seller's scored shoppers, the likeliest to return first."""
+    (scores,) = _read(spark, data_dir, "fold_scores")
+    blended = stage(metrics.blend_predict(scores), _stage_dir(spark, "seller_target_list"), "scores")
+    return metrics.seller_target_list(blended)
+
+
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blended label on each scoring row, matched by key."""
     pairs, scores = _read(spark, data_dir, "test_pairs", "fold_scores")
@@ -483,13 +511,18 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Learners and the fold ensemble ---------------------------------------------
 
-ENSEMBLE_LAYOUT = "fold-ensemble-v2"
+ENSEMBLE_LAYOUT = "fold-ensemble-v3"
 
 
 def _ensemble_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder holding every saved training run for ``data_dir``."""
-    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
-    key = hashlib.sha1(f"{ENSEMBLE_LAYOUT}:{place}".encode()).hexdigest()[:16]
+    """Folder of the training runs on the rows that ``data_dir`` holds now. It
+    is named by the rows of the training tables, not by their path, so changed
+    tables never meet an ensemble of the old ones."""
+    sums = [ENSEMBLE_LAYOUT]
+    for table in _read(spark, data_dir, "user_log", "user_info", "train_pairs"):
+        row_hash = F.xxhash64(*table.columns).cast("decimal(20,0)")
+        sums.append(str(table.agg(F.count("*"), F.sum(row_hash)).first()))
+    key = hashlib.sha1("|".join(sums).encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), "rebuyer", "ensembles", key)
 
 
@@ -521,7 +554,7 @@ def saved_ensemble(spark: SparkSession, data_dir: str) -> tuple[FoldEnsemble, st
     path = _latest_run(spark, _ensemble_root(spark, data_dir))
     if path is None:
         _, path = fit_and_save_ensemble(spark, data_dir)
-    return FoldEnsemble.load(os.path.join(path, "models")), path
+    return FoldEnsemble.load(spark, os.path.join(path, "models")), path
 
 
 def train_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -549,11 +582,11 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     result = training.train_ensemble(training_features(spark, data_dir), pairs, store_dir=folder)
     path = os.path.join(folder, "models")
     result.ensemble.save(path)
-    scoring = scoring_features(spark, data_dir)
+    scoring = scoring_features(spark, data_dir, folder)
     before = result.ensemble.score(scoring).select("user_id", "seller_id", F.col("score").alias("score_before"))
     other = spark.newSession()
-    reloaded = FoldEnsemble.load(path)
-    after = reloaded.score(other.read.parquet(*scoring.inputFiles())).select(
+    reloaded = FoldEnsemble.load(other, path)
+    after = reloaded.score(other.read.parquet(os.path.join(folder, "features"))).select(
         "user_id", "seller_id", F.col("score").alias("score_after")
     )
     after_path = os.path.join(os.path.dirname(path), "scores_after")
@@ -562,13 +595,23 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled pair's held-out score from each learner."""
-    _, path = saved_ensemble(spark, data_dir)
+    """Every labelled pair's held-out score from each learner; the fitted
+    models are saved."""
+    _, path = fit_and_save_ensemble(spark, data_dir)
     return spark.read.parquet(os.path.join(path, "holdout")).select(
         "user_id", "seller_id", "fold", "label", "svm_score", "rf_score"
     )
 
 
+def compare_learners(spark: SparkSession, data_dir: str, learners: list[Learner] | None = None) -> DataFrame:
+    """Hits on the fitted rows and AUC on held-out rows, per fold, of any
+    learners; by default the two of the ensemble and a logistic regression."""
+    (pairs,) = _read(spark, data_dir, "train_pairs")
+    chosen = learners or [*both_learners(), logistic_learner()]
+    folder = work_dir(spark, "rebuyer", "compare_learners")
+    return training.compare_learners(training_features(spark, data_dir), pairs, chosen, folder)
+
+
 def cross_validate_fold_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out quality with selection and scaling refitted in each fold."""
     (pairs,) = _read(spark, data_dir, "train_pairs")
@@ -625,16 +668,12 @@ def scan_log_partition(spark: SparkSession, data_dir: str, seller_id: int = 3386
 
 
 def merge_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges the log into a stored per-shopper activity table one month of
-    day codes at a time (then applies the first month again, which changes
-    nothing) and returns the final table."""
+    """The per-shopper activity table after merging every day of the log. Days
+    are independent of each other, so a backlog is merged in one pass."""
     (log,) = _read(spark, data_dir, "user_log")
-    table = merge.ActivityTable(spark, work_dir(spark, "rebuyer", "merge_user_activity"))
-    month = F.floor(F.col("time_stamp") / 100)
-    applied = merge.apply_batches(table, log, month)
-    if applied:
-        table.merge(log.where(month == int(applied[0])), applied[0])
-    return table.current().select("user_id", *merge.COUNTS)
+    path = os.path.join(work_dir(spark, "rebuyer", "merge_user_activity"), "days")
+    merge.merge_days(log, path)
+    return merge.merged_activity(spark, path)
 
 
 def orphan_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

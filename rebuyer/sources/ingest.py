@@ -1,7 +1,7 @@
 """Ingesting delivered files: bind columns by position, validate, quarantine.
 
-Valid rows and quarantined rows (with a reason) are written as two tables;
-both writes replace earlier ones, so a rerun never appends. Validation is
+Valid and quarantined rows (these with a reason) are written in one pass, as two
+partitions of one table. A rerun replaces it and never appends. Validation is
 plain column logic, so it runs inside the scan stage.
 """
 
@@ -13,15 +13,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuyer.schemas import ACTION_CODES, TABLE_SCHEMAS
-from rebuyer.sources.tables import read_csv_table
+from rebuyer.functions.expressions import is_valid_day
+from rebuyer.schemas import ACTION_CODES, TABLE_SCHEMAS, USER_LOG_COLUMNS
+from rebuyer.sources.staging import data_file
+from rebuyer.sources.tables import read_csv_lines, read_csv_table
 
 
 def read_delivered(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a delivered CSV or Parquet file, binding its columns by
-    position to the table's fixed schema."""
+    """Read delivered CSV or Parquet, a file or a folder of parts, binding
+    its columns by position to the table's fixed schema."""
     schema = TABLE_SCHEMAS[name]
-    if path.endswith(".csv"):
+    if ".csv" in data_file(spark, path):
         return read_csv_table(spark, path, name)
     raw = spark.read.parquet(path)
     return raw.select(
@@ -29,61 +31,56 @@ def read_delivered(spark: SparkSession, path: str, name: str) -> DataFrame:
     )
 
 
-def valid_day(ts: Column) -> Column:
-    """time_stamp is month*100+day of a calendar day (29 February allowed)."""
-    month = F.floor(ts / 100)
-    day = ts % 100
-    last = F.when(month == 2, 29).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
-    return ts.isNotNull() & month.between(1, 12) & (day >= 1) & (day <= last)
-
-
 def log_rejection(df: DataFrame) -> Column:
     """The reason a log row is invalid, NULL for a valid row."""
     ids = ["user_id", "item_id", "cat_id", "seller_id"]
     return (
         F.when(functools.reduce(lambda a, b: a | b, [F.col(c).isNull() for c in ids]), F.lit("missing id"))
         .when(~F.coalesce(F.col("action_type").isin(*ACTION_CODES), F.lit(False)), F.lit("unknown action code"))
-        .when(~valid_day(F.col("time_stamp")), F.lit("not a calendar day"))
+        .when(~is_valid_day("time_stamp"), F.lit("not a calendar day"))
     )
 
 
 def _write_split(checked: DataFrame, out_dir: str, columns: list[str]) -> DataFrame:
-    clean_path = os.path.join(out_dir, "clean")
-    quarantine_path = os.path.join(out_dir, "quarantine")
-    checked.where(F.col("reason").isNull()).select(*columns).write.mode("overwrite").parquet(clean_path)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    return checked.sparkSession.read.parquet(clean_path)
+    """Write ``checked``, whose ``reason`` is NULL for valid rows, under
+    ``out_dir/rows`` and return ``columns`` of the valid rows."""
+    path = os.path.join(out_dir, "rows")
+    checked.withColumn("valid", F.col("reason").isNull()).write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy("valid").parquet(path)
+    stored = checked.sparkSession.read.schema(checked.schema.add("valid", "boolean")).parquet(path)
+    return stored.where("valid").select(*columns)
+
+
+def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows that an ingestion into ``out_dir`` set aside, with the reason."""
+    return spark.read.parquet(os.path.join(out_dir, "rows")).where("not valid").drop("valid")
 
 
 def ingest_user_log(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """Valid log rows, all kept (identical rows are separate actions); the
-    rest go to ``out_dir/quarantine`` with their reason."""
-    log = read_delivered(spark, path, "user_log")
-    return _write_split(log.withColumn("reason", log_rejection(log)), out_dir, log.columns)
+    rest are quarantined with their reason, and damaged CSV lines with their
+    text in ``raw_line``."""
+    if ".csv" in data_file(spark, path):
+        log = read_csv_lines(spark, path, "user_log")
+    else:
+        log = read_delivered(spark, path, "user_log").withColumn("raw_line", F.lit(None).cast("string"))
+    reason = F.when(F.col("raw_line").isNotNull(), F.lit("damaged line")).otherwise(log_rejection(log))
+    return _write_split(log.withColumn("reason", reason), out_dir, USER_LOG_COLUMNS)
 
 
 def ingest_user_info(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
-    """One profile per user_id whose rows all agree (NULL equals NULL);
-    users with differing rows are quarantined whole."""
-    info = read_delivered(spark, path, "user_info")
-    variants = info.distinct()
+    """One profile per user_id whose rows all agree (NULL equals NULL); the
+    profiles of users with differing rows are quarantined, each with its
+    number of ``copies``."""
+    columns = ["user_id", "age_range", "gender"]
+    variants = read_delivered(spark, path, "user_info").groupBy(*columns).agg(F.count("*").alias("copies"))
     per_user = variants.groupBy("user_id").agg(F.count("*").alias("_variants"))
-    checked = info.join(per_user, "user_id", "left").withColumn(
-        "reason",
-        F.when(F.col("user_id").isNull(), F.lit("missing id")).when(
-            F.col("_variants") > 1, F.lit("conflicting profile rows")
-        ),
-    )
-    checked = checked.select(
-        "user_id", "age_range", "gender", "reason"
+    reason = F.when(F.col("user_id").isNull(), F.lit("missing id")).when(
+        F.col("_variants") > 1, F.lit("conflicting profile rows")
     )
-    clean_path = os.path.join(out_dir, "clean")
-    quarantine_path = os.path.join(out_dir, "quarantine")
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    checked.where(F.col("reason").isNull()).select("user_id", "age_range", "gender").distinct().write.mode(
-        "overwrite"
-    ).parquet(clean_path)
-    return spark.read.parquet(clean_path)
+    checked = variants.join(per_user, "user_id", "left").select(*columns, "copies", reason.alias("reason"))
+    return _write_split(checked, out_dir, columns)
 
 
 def ingest_pairs(spark: SparkSession, train_path: str, test_path: str, out_dir: str) -> DataFrame:
@@ -130,6 +127,12 @@ def ingest_pairs(spark: SparkSession, train_path: str, test_path: str, out_dir:
     return _write_split(checked, out_dir, ["user_id", "seller_id", "role", "label", "copies"])
 
 
+def load_csv_log(spark: SparkSession, path: str) -> DataFrame:
+    """The log delivered as CSV, one row per line. Only the brand may be empty;
+    damaged lines keep their text in ``raw_line``."""
+    return read_csv_lines(spark, path, "user_log", optional=["brand_id"])
+
+
 VALID_DAY_SQL = """(time_stamp // 100 BETWEEN 1 AND 12 AND time_stamp % 100 >= 1 AND time_stamp % 100 <=
   CASE WHEN time_stamp // 100 = 2 THEN 29 WHEN time_stamp // 100 IN (4, 6, 9, 11) THEN 30 ELSE 31 END)"""
 

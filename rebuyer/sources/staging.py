@@ -30,6 +30,19 @@ def path_exists(spark, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def data_file(spark, path: str) -> str:
+    """Name of one data file at ``path``, which is a file or a folder of
+    files; empty if there is none. Lists no further than that file."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatusIterator(hpath)
+    while found.hasNext():
+        name = found.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return name
+    return ""
+
+
 def write_marker(spark, path: str) -> None:
     """Create an empty marker file at ``path``."""
     jvm = spark.sparkContext._jvm

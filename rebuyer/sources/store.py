@@ -8,6 +8,10 @@ sorted by key, so Parquet row-group statistics also skip within a bucket.
 The write uses the rebalance hint: adaptive execution splits the bucket of a
 hot seller into several tasks and merges small ones, so one key never lands
 in one task whole.
+
+A dataset consists of loads, one folder each: the one that ``write_grouped``
+writes, and one for each batch that a stream appends. Writing a load again
+replaces that load only.
 """
 
 from __future__ import annotations
@@ -41,18 +45,25 @@ def with_group(log: DataFrame, grouping: str, n_buckets: int = DEFAULT_BUCKETS)
 
 def write_grouped(log: DataFrame, root: str, grouping: str, n_buckets: int = DEFAULT_BUCKETS) -> str:
     """Write the log grouped by ``grouping`` under ``root/grouping``,
-    replacing an earlier write there."""
-    name, _ = _group_column(grouping, n_buckets)
+    replacing an earlier such write there; returns the dataset's path."""
     path = os.path.join(root, grouping)
-    grouped = with_group(log, grouping, n_buckets)
+    write_load(log, path, grouping, "full", n_buckets)
+    return path
+
+
+def write_load(log: DataFrame, path: str, grouping: str, load: str, n_buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write ``log`` as the load named ``load`` of the grouped dataset at
+    ``path``. All loads of a dataset need the same number of buckets."""
+    name, _ = _group_column(grouping, n_buckets)
     (
-        grouped.hint("rebalance", name)
+        with_group(log, grouping, n_buckets)
+        .hint("rebalance", name)
         .sortWithinPartitions(name, GROUPINGS[grouping])
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(name)
-        .parquet(path)
+        .parquet(os.path.join(path, f"load={load}"))
     )
-    return path
 
 
 def partition_log(log: DataFrame, root: str, n_buckets: int = DEFAULT_BUCKETS) -> dict[str, str]:

@@ -4,8 +4,8 @@ The log arrives as Parquet files. Every job is a Structured Streaming query
 with a checkpoint location, so a stopped job restarts from its saved offsets
 and state:
 
-* the grouped store is appended through the file sink, which commits each
-  batch's files atomically in its metadata log (exactly once);
+* each batch is appended to the grouped store as a load of its own, beside
+  what batch jobs wrote there; a replayed batch overwrites its own load;
 * running statistics are stateful aggregations in update mode. Each batch's
   changed rows are written under ``batch_id=<n>`` by ``foreachBatch``; a
   replayed batch overwrites its own folder, so it is idempotent. The current
@@ -18,6 +18,7 @@ category-shopper-day keys), not by time.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,31 +27,40 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rebuyer.functions.expressions import count_where, is_action
 from rebuyer.schemas import CART, CLICK, FAVOURITE, PURCHASE, USER_LOG_SCHEMA
-from rebuyer.sources.store import DEFAULT_BUCKETS, bucket_of
+from rebuyer.sources.store import DEFAULT_BUCKETS, write_load
 
+# Keeps the state of running tables on local disk, not on the executors' heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+}
 
-def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The log files arriving in ``source_dir`` as a stream, oldest first."""
-    return (
-        spark.readStream.schema(USER_LOG_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", False)
-        .parquet(source_dir)
-    )
+
+def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The log files arriving in ``source_dir`` as a stream, oldest first. A
+    batch takes all files that wait, or ``files_per_batch`` of them."""
+    reader = spark.readStream.schema(USER_LOG_SCHEMA).option("latestFirst", False)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def start_grouped_store(
     stream: DataFrame, store_path: str, checkpoint: str, n_buckets: int = DEFAULT_BUCKETS
 ) -> StreamingQuery:
-    """Append arriving rows to the seller-grouped store (same layout as the
-    batch store); processes what is available, then stops."""
-    grouped = stream.withColumn("seller_bucket", bucket_of(F.col("seller_id"), n_buckets))
+    """Append arriving rows to the seller-grouped dataset at ``store_path``,
+    which a batch job may have written; processes what is available, then
+    stops. Loads are named by the checkpoint, so two streams can feed one
+    dataset."""
+    name = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_load(batch, store_path, "seller", f"stream-{name}-{batch_id}", n_buckets)
+
     return (
-        grouped.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("seller_bucket")
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(append)
         .trigger(availableNow=True)
-        .start(store_path)
+        .start()
     )
 
 
@@ -64,6 +74,8 @@ def _changelog_writer(path: str):
 def start_running_table(aggregated: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
     """Run a streaming aggregation in update mode, writing each batch's
     changed rows idempotently under ``table_path``."""
+    for key, value in STATE_STORE.items():
+        aggregated.sparkSession.conf.set(key, value)
     return (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -103,14 +115,16 @@ def user_day_stream(stream: DataFrame) -> DataFrame:
 
 
 def user_activity_from_days(user_days: DataFrame) -> DataFrame:
-    """Per shopper: action counts and distinct purchase and click days."""
+    """Per shopper: action counts and distinct purchase and click days. Rows
+    without a day count as actions, not as a day."""
+    dated = F.col("time_stamp").isNotNull()
     return user_days.groupBy("user_id").agg(
         F.sum("buys").cast("bigint").alias("user_buys"),
         F.sum("favs").cast("bigint").alias("user_favs"),
         F.sum("carts").cast("bigint").alias("user_carts"),
         F.sum("clicks").cast("bigint").alias("user_clicks"),
-        count_where(F.col("buys") > 0).cast("bigint").alias("user_buy_days"),
-        count_where(F.col("clicks") > 0).cast("bigint").alias("user_click_days"),
+        count_where(dated & (F.col("buys") > 0)).cast("bigint").alias("user_buy_days"),
+        count_where(dated & (F.col("clicks") > 0)).cast("bigint").alias("user_click_days"),
     )
 
 

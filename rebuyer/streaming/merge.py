@@ -1,98 +1,36 @@
-"""Merging batches of the log into a stored per-shopper activity table.
+"""Merging daily batches of the log into a stored per-shopper activity table.
 
-Each batch covers a set of time_stamp values no other batch covers, so a
-shopper's distinct days in the batch add to those already stored. The table
-is kept as numbered versions; applying batch ``b`` writes version n+1 from
-version n and the batch, and then records ``b`` as applied. A batch that is
-already recorded is skipped, so applying it again changes nothing; a crash
-between the two writes redoes the same version number.
+The table has one partition per day, with each shopper's counts of that day. A
+batch holds all rows of the days it covers. Merging it replaces the partitions
+of those days and no other, so a repeated batch changes nothing, a corrected
+day takes the place of the old one, and the cost depends on the batch, not on
+the history. A shopper's totals are sums over the days.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rebuyer.functions.expressions import count_where, is_action
-from rebuyer.schemas import CART, CLICK, FAVOURITE, PURCHASE
-from rebuyer.sources.staging import path_exists, write_marker
+from rebuyer.streaming.activity import user_activity_from_days, user_day_stream
 
-COUNTS = ["user_buys", "user_favs", "user_carts", "user_clicks", "user_buy_days", "user_click_days"]
+DAY_SCHEMA = "user_id bigint, buys bigint, favs bigint, carts bigint, clicks bigint, time_stamp int"
 
 
-def batch_activity(batch: DataFrame) -> DataFrame:
-    """Per-shopper activity of one batch of log rows."""
-    return batch.groupBy("user_id").agg(
-        count_where(is_action(PURCHASE)).cast("bigint").alias("user_buys"),
-        count_where(is_action(FAVOURITE)).cast("bigint").alias("user_favs"),
-        count_where(is_action(CART)).cast("bigint").alias("user_carts"),
-        count_where(is_action(CLICK)).cast("bigint").alias("user_clicks"),
-        F.countDistinct(F.when(is_action(PURCHASE), F.col("time_stamp"))).cast("bigint").alias("user_buy_days"),
-        F.countDistinct(F.when(is_action(CLICK), F.col("time_stamp"))).cast("bigint").alias("user_click_days"),
+def merge_days(batch: DataFrame, path: str) -> None:
+    """Merge a batch of one or more whole days into the table at ``path``."""
+    (
+        user_day_stream(batch)
+        .hint("rebalance", "time_stamp")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("time_stamp")
+        .parquet(path)
     )
 
 
-class ActivityTable:
-    """A stored per-shopper activity table under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root
-
-    def _applied_marker(self, batch_id: str) -> str:
-        return os.path.join(self.root, "_applied", f"batch={batch_id}")
-
-    def _version_path(self, version: int) -> str:
-        return os.path.join(self.root, "versions", f"v={version:06d}")
-
-    def version(self) -> int:
-        path = os.path.join(self.root, "_applied")
-        if not path_exists(self.spark, path):
-            return 0
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return len(fs.listStatus(hpath))
-
-    def is_applied(self, batch_id: str) -> bool:
-        return path_exists(self.spark, self._applied_marker(batch_id))
-
-    def current(self) -> DataFrame | None:
-        v = self.version()
-        return self.spark.read.parquet(self._version_path(v)) if v else None
-
-    def merge(self, batch: DataFrame, batch_id: str) -> bool:
-        """Merge one batch; returns False if it was applied before."""
-        if self.is_applied(batch_id):
-            return False
-        incoming = batch_activity(batch)
-        current = self.current()
-        if current is None:
-            merged = incoming
-        else:
-            joined = current.alias("c").join(incoming.alias("i"), "user_id", "full")
-            merged = joined.select(
-                "user_id",
-                *[(F.coalesce(F.col(f"c.{c}"), F.lit(0)) + F.coalesce(F.col(f"i.{c}"), F.lit(0))).alias(c) for c in COUNTS],
-            )
-        merged.write.mode("overwrite").parquet(self._version_path(self.version() + 1))
-        write_marker(self.spark, self._applied_marker(batch_id))
-        return True
-
-
-def apply_batches(table: ActivityTable, log: DataFrame, batch_key: F.Column) -> list[str]:
-    """Split ``log`` by ``batch_key`` (a function of time_stamp) and merge the
-    batches in increasing key order. The distinct keys are few (one per
-    batch) and are the only values brought to the driver."""
-    keyed = log.withColumn("_batch", batch_key)
-    ids = [r["_batch"] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
-    applied = []
-    for b in ids:
-        if table.merge(keyed.where(F.col("_batch") == b).drop("_batch"), str(b)):
-            applied.append(str(b))
-    return applied
+def merged_activity(spark: SparkSession, path: str) -> DataFrame:
+    """One row per shopper over all days merged so far."""
+    return user_activity_from_days(spark.read.schema(DAY_SCHEMA).parquet(path))
 
 
 MERGE_USER_ACTIVITY_SQL = """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ def _write_csv(folder, name, text):
 
 def test_ingest_user_log_quarantines_bad_rows(spark, scratch):
     # Made-up delivered rows: two valid copies, a bad action, a bad day code
-    # (30 February and day 0), a missing id, and 29 February, which is valid.
+    # (30 February and day 0), a missing id, 29 February, which is valid, a
+    # brand that is no number and a line with an eighth field.
     text = (
         "a,b,c,d,e,f,g\n"
         "1,10,100,7,500,1111,2\n"
@@ -31,14 +33,17 @@ def test_ingest_user_log_quarantines_bad_rows(spark, scratch):
         "2,10,100,7,500,0,0\n"
         ",10,100,7,500,1111,0\n"
         "3,11,100,8,,229,3\n"
+        "4,11,100,8,5x0,1111,3\n"
+        "4,11,100,8,,1111,3,0\n"
     )
     path = _write_csv(scratch, "user_log", text)
     out = os.path.join(scratch, "out")
     clean = ingest.ingest_user_log(spark, path, out)
     assert sorted(r["user_id"] for r in clean.collect()) == [1, 1, 3]
-    bad = spark.read.parquet(os.path.join(out, "quarantine"))
-    assert sorted(r["reason"] for r in bad.collect()) == [
-        "missing id", "not a calendar day", "not a calendar day", "unknown action code"]
+    bad = ingest.quarantined(spark, out).collect()
+    assert sorted(r["raw_line"] for r in bad if r["raw_line"]) == ["4,11,100,8,,1111,3,0", "4,11,100,8,5x0,1111,3"]
+    assert sorted(r["reason"] for r in bad) == [
+        "damaged line", "damaged line", "missing id", "not a calendar day", "not a calendar day", "unknown action code"]
     again = ingest.ingest_user_log(spark, path, out)
     assert again.count() == 3
 
@@ -98,3 +103,17 @@ def test_csv_binds_columns_by_position(spark, scratch):
     path = _write_csv(scratch, "log", "x1,x2,x3,x4,x5,x6,x7\n1,2,3,4,,1111,2\n")
     (row,) = read_csv_table(spark, path, "user_log").collect()
     assert row["seller_id"] == 4 and row["brand_id"] is None and row["action_type"] == 2
+
+
+def test_csv_log_in_parts_and_compressed(spark, scratch):
+    # Made-up lines: two sound ones, one without an item, one with quotes.
+    lines = ["1,2,3,4,,1111,2", "1,2,3,4,5,9999,7", "1,,3,4,5,1111,2", '1,"2",3,4,5,1111,2']
+    os.mkdir(os.path.join(scratch, "log"))
+    _write_csv(os.path.join(scratch, "log"), "part-0", "h\n" + "\n".join(lines[:2]) + "\n")
+    with gzip.open(os.path.join(scratch, "log", "part-1.csv.gz"), "wt") as fh:
+        fh.write("h\n" + "\n".join(lines[2:]) + "\n")
+    got = sorted((tuple(r) for r in ingest.load_csv_log(spark, os.path.join(scratch, "log")).collect()), key=str)
+    none = (None,) * 7
+    assert got == sorted([(1, 2, 3, 4, None, 1111, 2, None), (1, 2, 3, 4, 5, 9999, 7, None), (*none, lines[2]), (*none, lines[3])], key=str)
+    clean = ingest.ingest_user_log(spark, os.path.join(scratch, "log"), os.path.join(scratch, "out"))
+    assert clean.count() == 1

@@ -79,7 +79,7 @@ def test_ensemble_holdout_reload_and_predict(spark, planted, scratch):
     assert {(r["fold"], r["model"]) for r in metrics} == {(f, m) for f in range(5) for m in ("svm", "rf", "blend")}
     path = os.path.join(scratch, "ensemble")
     result.ensemble.save(path)
-    again = FoldEnsemble.load(path)
+    again = FoldEnsemble.load(spark.newSession(), path)
     before = {(r["user_id"], r["seller_id"]): r["score"] for r in result.ensemble.score(planted).collect()}
     after = {(r["user_id"], r["seller_id"]): r["score"] for r in again.score(planted).collect()}
     assert before == after

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from rebuyer.operators import activity, category, demographics, metrics, pair, quality, selection, seller, user
+from rebuyer.operators import activity, brand, category, demographics, metrics, pair, quality, selection, seller, timing, user
 from rebuyer.plans import feature_sql, jobs, model_sql
 from rebuyer.sources import ingest, store
 from rebuyer.streaming import merge
@@ -56,6 +56,10 @@ CASES = {
     "build_features_population": (jobs.build_features_population, feature_sql.BUILD_FEATURES_POPULATION_SQL),
     "build_features_all_actions": (jobs.build_features_all_actions, feature_sql.BUILD_FEATURES_ALL_ACTIONS_SQL),
     "feature_vector": (jobs.feature_vector, model_sql.FEATURE_VECTOR_SQL),
+    "brand_repeat_stats": (jobs.brand_repeat_stats, brand.BRAND_REPEAT_STATS_SQL),
+    "repeat_purchase_curve": (jobs.repeat_purchase_curve, timing.REPEAT_PURCHASE_CURVE_SQL),
+    "seller_target_list": (jobs.seller_target_list, metrics.SELLER_TARGET_LIST_SQL),
+    "build_backtest_features": (jobs.build_backtest_features, feature_sql.BUILD_BACKTEST_FEATURES_SQL),
     "chi2_scores": (jobs.chi2_scores, model_sql.CHI2_SCORES_SQL),
     "select_k_best": (jobs.select_k_best, model_sql.SELECT_K_BEST_SQL),
     "standardize": (jobs.standardize, model_sql.STANDARDIZE_SQL),

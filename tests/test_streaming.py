@@ -5,13 +5,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
-from rebuyer.operators.user import user_activity
 from rebuyer.schemas import USER_LOG_SCHEMA
-from rebuyer.sources.store import read_grouped
+from rebuyer.sources.store import read_grouped, write_grouped
 from rebuyer.streaming import activity as st
-from rebuyer.streaming.merge import ActivityTable, apply_batches
+from rebuyer.streaming.merge import merge_days, merged_activity
 
 # Made-up log rows for the tests; codes 4 are outside the known actions.
 ROWS = [(u % 9, u, u % 5, u % 4, None, 1100 + (u * 7) % 13, u % 5) for u in range(120)]
@@ -73,19 +70,39 @@ def test_running_category_stats(spark, scratch):
         assert got[cat]["repeat_buyers"] == sum(1 for d in days.values() if len(d) > 1)
 
 
-def test_batch_merge_equals_whole_log_and_is_idempotent(spark, scratch):
-    log = spark.createDataFrame(ROWS, USER_LOG_SCHEMA)
-    table = ActivityTable(spark, os.path.join(scratch, "activity"))
-    key = F.col("time_stamp") % 3
-    assert len(apply_batches(table, log, key)) == 3
-    assert apply_batches(table, log, key) == []
-    got = sorted(tuple(r) for r in table.current().collect())
-    from rebuyer.operators.activity import activity_cube, pair_days, pair_totals, user_days
+def test_stream_appends_to_a_store_written_in_batch(spark, scratch):
+    older = spark.createDataFrame(ROWS[:30], USER_LOG_SCHEMA)
+    store = write_grouped(older, scratch, "seller", n_buckets=4)
+    ckpt = os.path.join(scratch, "ckpt")
+    _run(spark, scratch, lambda s: st.start_grouped_store(s, store, ckpt, n_buckets=4))
+    want = spark.createDataFrame(ROWS[:30] + ROWS, USER_LOG_SCHEMA)
+    assert sorted(read_grouped(spark, store).collect()) == sorted(want.collect())
+
+
+def _activity(rows):
+    def days(user, action):
+        return len({r[5] for r in rows if r[0] == user and r[6] == action})
+
+    def count(user, action):
+        return sum(1 for r in rows if r[0] == user and r[6] == action)
+
+    return sorted((u, *[count(u, a) for a in (2, 3, 1, 0)], days(u, 2), days(u, 0)) for u in {r[0] for r in rows})
+
+
+def test_merging_days_again_changes_only_those_days(spark, scratch):
+    path = os.path.join(scratch, "activity")
+
+    def merge(rows):
+        merge_days(spark.createDataFrame(rows, USER_LOG_SCHEMA), path)
+        return sorted(tuple(r) for r in merged_activity(spark, path).collect())
 
-    pd_ = pair_days(activity_cube(log))
-    want = user_activity(pair_totals(pd_), user_days(pd_)).select(
-        "user_id", "purchases", "favourites", "carts", "clicks", "buy_days", "click_days")
-    assert got == sorted(tuple(r) for r in want.collect())
+    late = [r for r in ROWS if r[5] >= 1106]
+    early = [r for r in ROWS if r[5] < 1106]
+    assert merge(late) == _activity(late)
+    assert merge(early) == _activity(ROWS)
+    assert merge([r for r in ROWS if r[5] == 1103]) == _activity(ROWS)
+    corrected = [r for r in ROWS if r[5] == 1103][:2]
+    assert merge(corrected) == _activity([r for r in ROWS if r[5] != 1103] + corrected)
 
 
 def _stop_midway_then_finish(spark, source, start):
