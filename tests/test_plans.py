@@ -4,8 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from rebuyer.operators import activity, demographics
+from rebuyer.plans import jobs
 from rebuyer.plans.features import build_features
-from rebuyer.sources.tables import read_table
+from rebuyer.schemas import USER_LOG_SCHEMA
+from rebuyer.sources.staging import stage
+from rebuyer.sources.tables import profiles, read_table
 
 from tests.golden import frames
 
@@ -55,3 +61,57 @@ def test_ordered_scans_never_use_a_single_partition(spark):
     for df in (stratified_folds(pairs), roc_auc(stack_models(scored))):
         df.collect()
         assert "SinglePartition" not in _plan(df)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.pair_purchase_days, jobs.distinct_keys, jobs.active_categories, jobs.item_candidate_sales,
+        jobs.seller_item_sales_stats, jobs.seller_demographic_mode, jobs.top_sellers_by_repeat_buyers,
+    ],
+)
+def test_counts_of_purchases_read_only_purchases(spark, data_root, job):
+    plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "action_type" in line]
+    assert scans and all("EqualTo(action_type,2)" in line for line in scans)
+
+
+def test_saved_ensembles_belong_to_the_rows_they_were_trained_on(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.001")
+    for name in ("user_log", "user_info", "train_pairs"):
+        spark.read.parquet(os.path.join(source, f"{name}.parquet")).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    first = jobs._ensemble_root(spark, scratch)
+    assert first == jobs._ensemble_root(spark, source)
+    pairs = spark.read.parquet(os.path.join(source, "train_pairs.parquet"))
+    pairs.where("label = 0").write.mode("overwrite").parquet(os.path.join(scratch, "train_pairs.parquet"))
+    assert jobs._ensemble_root(spark, scratch) != first
+
+
+def test_pairs_of_a_hot_seller_are_split_in_the_join(spark, scratch):
+    """Made-up purchases, two thirds of them at seller 1."""
+    rows = [(u, u % 50, u % 5, 1 if u % 3 else 2 + u % 40, None, 1101 + u % 9, 2) for u in range(60_000)]
+    log = spark.createDataFrame(rows, USER_LOG_SCHEMA)
+    info = spark.createDataFrame([(u, u % 8, u % 2) for u in range(0, 60_000, 2)], "user_id long, age_range int, gender int")
+    pairs = log.select("user_id", "seller_id")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        profile = stage(profiles(info), scratch, "profiles")
+        modes = stage(demographics.seller_modes(activity.purchase_pairs(log), profile), scratch, "modes")
+        imputed = demographics.impute_seller_mode(log.repartition(8), pairs, profile, modes)
+        got = imputed.collect()
+        plan = imputed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert len(got) == len(rows) and all(r["gender"] == 0 for r in got if r["seller_id"] == 1)
+    assert "skew=true" in plan
