@@ -141,6 +141,22 @@ def test_repeated_passages_leave_one_copy(docs, texts):
             assert not Counter(left) - Counter(text.split("\n"))
     assert found[32].removed_lines == 0  # the first with the passage
     assert found[33].removed_lines >= 3 and found[34].removed_lines >= 3
+    for i in (33, 34):  # the whole passage is gone, and nothing else
+        assert found[i].text.split("\n") == [x for x in texts[i].split("\n") if x not in texts[32].split("\n")]
+
+
+def test_repeated_passages_go_whole(spark):
+    long = " ".join(f"w{i}" for i in range(lines.LONG_LINE))
+    rows = [
+        (0, f"a b\n\nc\nd\ne\nf\n{long}\nend"),
+        (1, "start\na b\n\nc\nstop"),
+        (2, f"x\n{long}\ny\ne\nz"),
+        (3, "new\nd\ne\nf\n\nmore\nc"),
+        (4, "g\ng\ng\nh\nh\nh\nh"),
+        (5, "a b\nc\n" + " " * 120 + "e"),
+    ]
+    found = {r.doc_id: (r.text, r.removed_lines) for r in lines.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {0: (rows[0][1], 0), 1: ("start\nstop", 3), 2: ("x\ny\ne\nz", 1), 3: ("new\nmore\nc", 4), 4: ("g\ng\ng\nh\nh", 2), 5: (rows[5][1], 0)}
 
 
 def test_tiles_find_reordered_passages(spark):
