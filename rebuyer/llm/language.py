@@ -19,9 +19,10 @@ from rebuyer.llm.calibration import softmax, temperature
 from rebuyer.llm.words import slices
 
 FEATURES = 1 << 15
-#: About so many labelled texts are used to fit the weights; document
-#: frequencies come from all of them.
-FIT_ROWS = 6000
+#: About so many labelled texts, shared equally by the languages, are used to
+#: fit the weights, but of each language LANGUAGE_ROWS or all it has. Document
+#: frequencies come from all texts.
+FIT_ROWS, LANGUAGE_ROWS = 6000, 300
 PASSES = 3
 UNKNOWN = "und"
 
@@ -99,7 +100,8 @@ def predict_languages(
 ) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the language of each whole
     text and its probability, learned from the rows where ``learn`` holds and
-    the label is not null.
+    the label is not null. Every label of these rows can be predicted, however
+    rare it is; the probability is that among languages of equal frequency.
 
     Texts that are null or have no letter get ``und`` with score 0, and so do
     all texts if there is nothing to learn from. Columns of these names in
@@ -107,7 +109,10 @@ def predict_languages(
     labelled = docs.where(learn & F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}")).select(sample_by, text, label)
     total, held_by = document_frequencies(labelled, text)
     idf = np.log((1 + total) / (1 + held_by)) + 1
-    share = min(1.0, fit_rows / max(1, total))
+    counts = {name: n for name, n in labelled.groupBy(label).count().collect()}
+    classes = sorted(counts)
+    most = max(LANGUAGE_ROWS, fit_rows // max(1, len(classes)))
+    shares = docs.sparkSession.createDataFrame([(name, min(1.0, most / n)) for name, n in counts.items()], "_label string, _share double")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,15 +122,19 @@ def predict_languages(
                     [rows.column(label), pa.array([h for h, _ in found], pa.binary()), pa.array([x for _, x in found], pa.binary())], names=["label", "held", "x"]
                 )
 
-    draw = F.pmod(F.xxhash64(F.lit("fit"), sample_by), F.lit(1_000_000)) < int(share * 1_000_000)
-    rows = labelled.where(draw).mapInArrow(features, "label string, held binary, x binary").toPandas()
+    draw = F.xxhash64(F.lit("fit"), sample_by, text) / 2.0**64 + 0.5 <= F.col("_share")
+    drawn = labelled.join(F.broadcast(shares), F.col(label) == F.col("_label")).where(draw)
+    rows = drawn.select(text, label).mapInArrow(features, "label string, held binary, x binary").toPandas()
     rows = rows.sample(frac=1, random_state=7) if len(rows) else rows
-    classes = sorted(rows.label.unique())
+    # a fifth of each language is for calibration, none of one with under five texts
+    held_back = rows.groupby("label").cumcount() % 5 == 4
     model = SparseSoftmax(max(1, len(classes)), FEATURES)
-    examples = [(np.frombuffer(h, np.uint16), np.frombuffer(x, np.float32), classes.index(y)) for y, h, x in rows.itertuples(index=False)]
-    calibrate = examples[: len(examples) // 5]
+    fit, calibrate = (
+        [(np.frombuffer(h, np.uint16), np.frombuffer(x, np.float32), classes.index(y)) for y, h, x in part.itertuples(index=False)]
+        for part in (rows[~held_back], rows[held_back])
+    )
     for _ in range(PASSES):
-        for example in examples[len(calibrate) :]:
+        for example in fit:
             model.learn(*example)
     weights = model.weights(slice(None))
     heat = temperature(np.array([x @ weights[h] for h, x, _ in calibrate]), np.array([y for *_, y in calibrate], int))

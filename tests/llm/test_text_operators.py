@@ -213,6 +213,15 @@ def test_held_out_languages_and_quality(spark, data_root):
     assert held.score[held.quality == 1].mean() > held.score[held.quality == 0].mean() + 0.3
 
 
+def test_rare_languages_are_learned(spark):
+    # made-up languages, each with words of its own
+    rows = [(i, f"the house and the garden of number {i}", "common") for i in range(2000)]
+    rows += [(i, f"zyx qwv jkq zyx vwq {i}", "rare") for i in range(2000, 2004)] + [(2004, "ööö üüü äää ööü", "single")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.predict_languages(docs, F.lit(True), fit_rows=50).where("lang != lang_pred")
+    assert found.count() == 0
+
+
 def run_each(docs, benchmark):
     """Every operator on the same documents."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
