@@ -27,6 +27,9 @@ from rebuyer.sources.staging import list_folders, path_exists, stage, write_mark
 from rebuyer.sources.tables import candidates, profiles, read_table, table_path
 from rebuyer.streaming import merge
 
+#: Successive batches of days in which the stored log is merged.
+MERGE_BATCHES = 6
+
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
@@ -668,11 +671,18 @@ def scan_log_partition(spark: SparkSession, data_dir: str, seller_id: int = 3386
 
 
 def merge_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-shopper activity table after merging every day of the log. Days
-    are independent of each other, so a backlog is merged in one pass."""
+    """The per-shopper activity table after merging the log in successive
+    batches of whole days, rows without a day first. The earliest days are
+    merged once more at the end, as after a repeated delivery, which changes
+    nothing."""
     (log,) = _read(spark, data_dir, "user_log")
     path = os.path.join(work_dir(spark, "rebuyer", "merge_user_activity"), "days")
-    merge.merge_days(log, path)
+    day = F.col("time_stamp")
+    days = sorted(r[0] for r in log.where(day.isNotNull()).select(day).distinct().collect())
+    size = max(1, -(-len(days) // MERGE_BATCHES))
+    batches = [day.between(days[i], days[min(i + size, len(days)) - 1]) for i in range(0, len(days), size)]
+    for batch in [day.isNull(), *batches, *batches[:1]]:
+        merge.merge_days(log.where(batch), path)
     return merge.merged_activity(spark, path)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+from rebuyer.plans import jobs
 from rebuyer.schemas import USER_LOG_SCHEMA
 from rebuyer.sources.store import read_grouped, write_grouped
 from rebuyer.streaming import activity as st
@@ -105,6 +106,22 @@ def test_merging_days_again_changes_only_those_days(spark, scratch):
     assert merge(corrected) == _activity([r for r in ROWS if r[5] != 1103] + corrected)
 
 
+def test_log_is_merged_in_successive_batches(spark, scratch, monkeypatch):
+    _deliver(spark, os.path.join(scratch, "user_log.parquet"), ROWS)
+    merged = []
+
+    def spy(batch, path):
+        merged.append(sorted({r.time_stamp for r in batch.collect()}))
+        merge_days(batch, path)
+
+    monkeypatch.setattr(jobs.merge, "merge_days", spy)
+    found = sorted(tuple(r) for r in jobs.merge_user_activity(spark, scratch).collect())
+    assert found == _activity(ROWS)
+    *once, again = [days for days in merged if days]
+    assert len(once) > 2 and again == once[0]
+    assert sum(once, []) == sorted({r[5] for r in ROWS})
+
+
 def _stop_midway_then_finish(spark, source, start):
     import time as _time
 
