@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rebuyer.llm.bpe import encode_texts
 from rebuyer.llm.lines import remove_repeated_passages
 from rebuyer.llm.near import near_duplicates
-from rebuyer.llm.rules import passes, rule_ledger
+from rebuyer.llm.rules import RULES, passes, rule_ledger
 from rebuyer.llm.tiling import with_leaks
 from rebuyer.session import work_dir
 from rebuyer.sources.staging import stage
@@ -28,9 +28,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one has. A document of
-    which no word is left goes: all its text stands elsewhere."""
-    cut = remove_repeated_passages(docs).where(r"removed_lines = 0 OR text rlike '\\S'")
+    """Documents without the passages that an earlier one has. A document goes
+    if what is left of it has too few words for the quality rules, as with an
+    edited copy of which only the changed lines are left."""
+    few = RULES["few_words"].replace("n_words", r"regexp_count(text, '\\S+')")
+    cut = remove_repeated_passages(docs).where(f"removed_lines = 0 OR NOT ({few})")
     changed = F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", changed).select(docs.columns)
 
