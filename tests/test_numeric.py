@@ -73,7 +73,7 @@ def test_running_sums_match_brute_force(spark):
     rng = random.Random(3)
     rows = [(rng.randint(0, 2), i, rng.randint(1, 5)) for i in rng.sample(range(10_000), 700)]
     df = spark.createDataFrame(rows, "g int, k long, v long")
-    got = {(r["g"], r["k"]): r["cum_v"] for r in running_sums(df, ["g"], ["k"], ["v"], n_buckets=16).collect()}
+    got = {(r["g"], r["k"]): r["cum_v"] for r in running_sums(df, ["g"], ["k"], ["v"], n_ranges=16).collect()}
     for g, k, _ in rows:
         assert got[(g, k)] == sum(v for gg, kk, v in rows if gg == g and kk <= k)
     desc = {(r["g"], r["k"]): r["cum_v"] for r in running_sums(df, ["g"], ["k"], ["v"], descending=True).collect()}
@@ -150,11 +150,32 @@ def test_auc_and_roc_match_brute_force(spark, rows):
 def test_running_sums_place_nulls_like_the_ordering(spark):
     rows = [(0, None, 1), (0, 5, 2), (0, 1, 3), (0, None, 4), (0, 9, 5)] + [(0, i, 1) for i in range(10, 200)]
     df = spark.createDataFrame(rows, "g int, k long, v long")
-    asc = {(r["k"], r["v"]): r["cum_v"] for r in running_sums(df, ["g"], ["k"], ["v"], n_buckets=8).collect()}
+    asc = {(r["k"], r["v"]): r["cum_v"] for r in running_sums(df, ["g"], ["k"], ["v"], n_ranges=8).collect()}
     nulls_total = 1 + 4
     assert {asc[(None, 1)], asc[(None, 4)]} <= {1, 4, 5} and max(asc[(None, 1)], asc[(None, 4)]) == nulls_total
     assert asc[(1, 3)] == nulls_total + 3
-    desc = {(r["k"], r["v"]): r["cum_v"] for r in running_sums(df, ["g"], ["k"], ["v"], descending=True, n_buckets=8).collect()}
+    desc = {(r["k"], r["v"]): r["cum_v"] for r in running_sums(df, ["g"], ["k"], ["v"], descending=True, n_ranges=8).collect()}
     total = sum(v for _, _, v in rows)
     assert max(desc[(None, 1)], desc[(None, 4)]) == total
     assert desc[(1, 3)] == total - nulls_total
+
+
+def test_running_sums_use_more_tasks_for_more_rows(spark):
+    from rebuyer.operators.ordering import PART
+
+    def tasks(rows: int) -> int:
+        df = spark.range(rows).selectExpr("0 AS g", "xxhash64(id) AS k", "1L AS v")
+        found = running_sums(df, ["g"], ["k"], ["v"])
+        assert found.agg(F.max("cum_v")).first()[0] == rows
+        stored = next(p for p in found.inputFiles()).rsplit("/", 1)[0]
+        return spark.read.parquet(stored).select(PART).distinct().count()
+
+    keys = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.parallelismFirst")
+    before = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set(keys[0], "64k")
+    spark.conf.set(keys[1], "false")
+    try:
+        assert tasks(200_000) > 2 * tasks(2_000)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
