@@ -170,10 +170,10 @@ def test_running_sums_use_more_tasks_for_more_rows(spark):
         stored = next(p for p in found.inputFiles()).rsplit("/", 1)[0]
         return spark.read.parquet(stored).select(PART).distinct().count()
 
-    keys = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.parallelismFirst")
-    before = {k: spark.conf.get(k) for k in keys}
-    spark.conf.set(keys[0], "64k")
-    spark.conf.set(keys[1], "false")
+    small = {"advisoryPartitionSizeInBytes": "64k", "coalescePartitions.minPartitionSize": "64k", "coalescePartitions.parallelismFirst": "false"}
+    before = {f"spark.sql.adaptive.{k}": spark.conf.get(f"spark.sql.adaptive.{k}") for k in small}
+    for k, v in small.items():
+        spark.conf.set(f"spark.sql.adaptive.{k}", v)
     try:
         assert tasks(200_000) > 2 * tasks(2_000)
     finally:
