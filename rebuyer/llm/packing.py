@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebuyer.llm.bpe import read_spec
-from rebuyer.llm.wordcodes import WordCoder
+from rebuyer.llm.wordcodes import WordCoder, binary_ids
 from rebuyer.llm.words import slices
 from rebuyer.session import work_dir
 
@@ -100,7 +100,7 @@ def _encoded(docs: DataFrame, vocabulary: str, window: int, end: int, folder: st
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks use all cores already
         coder, task, made = WordCoder(spec.value), TaskContext.get().partitionId(), 0
-        order = np.random.default_rng(5).permuted(np.tile(np.arange(1 << 16, dtype=np.uint16), (2, 1)), axis=1).astype(np.int64)
+        order = np.random.default_rng(5).permuted(np.tile(np.arange(1 << 16, dtype=np.uint16), (2, 1)), axis=1)
         for batch in batches:
             for part in slices(batch, "text"):
                 ids, edges = coder.encode(part.column("text"))
@@ -113,9 +113,8 @@ def _encoded(docs: DataFrame, vocabulary: str, window: int, end: int, folder: st
                 length = np.minimum(total[row] - start, window)
                 low = order[:, ids & 0xFFFF]
                 # the least of a document's ids in two random orders: equal for similar ones
-                least = np.minimum.reduceat(low, first[row] + start, axis=1)
-                where = pa.array(np.r_[0, np.cumsum(length)] * 4, pa.int64())
-                codes = pa.Array.from_buffers(pa.large_binary(), row.size, [None, where.buffers()[1], pa.py_buffer(ids)]).cast(pa.binary())
+                least = np.minimum.reduceat(low, first[row] + start, axis=1).astype(np.int64)
+                codes = binary_ids(ids, np.r_[0, np.cumsum(length)])
                 sequence = 2 * ((task << 32) + made + np.arange(row.size))
                 made += row.size
                 columns = [part.column("doc_id").take(pa.array(row)), *map(pa.array, (start, length)), codes, *map(pa.array, (total[row], sequence, 0 * start, (least[0] << 16) + least[1], length == window))]
