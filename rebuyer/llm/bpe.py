@@ -4,7 +4,9 @@ The last token of a word's prefix decides how the prefix is encoded: it is
 the one token that ends there and may follow the last token of what precedes
 it. Distinct words are therefore taken in depth-first order of their trie,
 where each shared prefix is encoded once, instead of merging pairs anew in
-every word. Each task encodes the texts that it reads; nothing is shuffled.
+every word. A trie of the vocabulary, whose suffix links are followed on the
+way, names the tokens that end at each place. Each task encodes the texts that
+it reads; nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -16,16 +18,34 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuyer.llm.words import slices
+from rebuyer.llm.wordcodes import APART, KINDS, WordTable, binary_ids, replace_texts
+from rebuyer.llm.words import Words, slices, text_bytes
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CHUNKS = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
-#: Most distinct stretches of text that a worker remembers.
-REMEMBERED = 800_000
+#: White space that is not ASCII, or that not everyone counts as such.
+WIDE_SPACE = "[\x1c-\x1f\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+#: Pairs of tokens of which a task remembers whether they may be neighbours.
+REMEMBERED = 400_000
+
+
+def separate_pieces(texts: pa.Array) -> Words:
+    """The texts cut wherever :data:`PIECES` surely cuts them. A space goes with
+    what follows it; of more white space, the last character stands alone."""
+    data, offsets = text_bytes(texts)
+    kind = np.zeros(data.size + 2, np.uint8)
+    kind[1:-1] = np.where(data - 65 < 26, 1, KINDS[data])
+    here, before, after = kind[1:-1] > 0, kind[:-2] > 0, kind[2:] > 0
+    ends = np.zeros(data.size + 1, bool)
+    ends[offsets] = True
+    space = np.r_[False, data[:-1] == 32][: data.size]
+    cut = np.where(here, np.where(before, APART[kind[1:-1], kind[:-2]], ~space), before | (after & ~ends[1:])) | ends[:-1]
+    start = np.flatnonzero(cut)
+    return Words(data, offsets, start, np.r_[start[1:], data.size][: start.size], np.searchsorted(start, offsets))
 
 
 def byte_letters() -> dict[str, int]:
@@ -56,12 +76,39 @@ class Encoder:
             parts.setdefault(self.ids[a + b], (self.ids[a], self.ids[b], n))
         self.left = {i: self._edge(i, parts, 0) for i in self.ids.values()}
         self.right = {i: self._edge(i, parts, 1) for i in self.ids.values()}
-        self.reach: dict[bytes, int] = {}
-        for token in self.ids:
-            self.reach[token[-3:]] = max(len(token), self.reach.get(token[-3:], 0))
+        self._link()
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.adjacent: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop what was remembered of the texts so far."""
+        self.adjacent: dict[int, bool] = {}
+        self.table = WordTable()
+
+    def _link(self) -> None:
+        """The trie of the vocabulary: ``steps`` leads from node << 8 | byte to
+        the next node, ``links`` from a node to that of its longest proper
+        suffix, and ``ends`` has the (length, id) of all tokens that a node
+        ends with, the longest first."""
+        self.steps, depth, own = {}, [0], {}
+        for token, number in self.ids.items():
+            node = 0
+            for byte in token:
+                if (node << 8 | byte) not in self.steps:
+                    self.steps[node << 8 | byte] = len(depth)
+                    depth.append(depth[node] + 1)
+                node = self.steps[node << 8 | byte]
+            own[node] = (len(token), number)
+        self.links, self.ends = [0] * len(depth), [()] * len(depth)
+        for key, node in sorted(self.steps.items(), key=lambda x: depth[x[1]]):
+            above, byte = key >> 8, key & 255
+            while above:
+                above = self.links[above]
+                if (above << 8 | byte) in self.steps:
+                    self.links[node] = self.steps[above << 8 | byte]
+                    break
+            shorter = self.ends[self.links[node]]
+            self.ends[node] = (own[node], *shorter) if node in own else shorter
 
     @staticmethod
     def _edge(token: int, parts: dict, side: int) -> list[tuple[int, float]]:
@@ -77,78 +124,74 @@ class Encoder:
     def may_follow(self, a: int, b: int) -> bool:
         """Whether tokens ``a`` and ``b`` stay apart when their joined bytes
         are merged: no merge across the border comes before both are whole."""
-        known = self.adjacent.get((a, b))
-        if known is None:
-            known = self.adjacent[a, b] = not any(
-                (rank := self.rank.get((x, y))) is not None and rank < x_ends and rank <= y_ends
-                for x, x_ends in self.right[a]
-                for y, y_ends in self.left[b]
-            )
+        known = self.adjacent[a << 20 | b] = not any(
+            (rank := self.rank.get((x, y))) is not None and rank < x_ends and rank <= y_ends
+            for x, x_ends in self.right[a]
+            for y, y_ends in self.left[b]
+        )
         return known
 
     def encode_words(self, distinct: set[str]) -> dict[str, bytes]:
         """Token ids, packed as little-endian 32-bit integers, of each word.
         In sorted order the words are a depth-first walk of their trie;
-        ``last`` and ``code`` hold the states along the current path."""
-        ids, packed, adjacent, may_follow, reach = self.ids, self.packed, self.adjacent, self.may_follow, self.reach
-        out, before, last, code = {}, b"", [-1], [b""]
-        for word, text in sorted((w.encode(), w) for w in distinct):
+        ``last`` holds the last token of each prefix on the current path, and
+        ``nodes`` where the vocabulary's trie stands after it."""
+        steps, links, ends, packed, may_follow, adjacent = self.steps, self.links, self.ends, self.packed, self.may_follow, self.adjacent
+        out, before, last, nodes = {}, b"", [(0, -1)], [0]
+        for text in sorted(distinct):
+            word = text.encode()
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
-            del last[shared + 1 :], code[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                # no token ends here that is longer than its last bytes allow
-                for start in range(max(0, end - reach.get(word[max(0, end - 3) : end], 2)), end):
-                    token = ids.get(word[start:end])
-                    if token is None:
-                        continue
-                    if start:
-                        fits = adjacent.get((last[start], token))
-                        if not (may_follow(last[start], token) if fits is None else fits):
-                            continue
-                    last.append(token)
-                    code.append(code[start] + packed[token])
-                    break
-            out[text] = code[-1]
+            del last[shared + 1 :], nodes[shared + 1 :]
+            node, end = nodes[-1], shared
+            for byte in word[shared:]:
+                end += 1
+                while (to := steps.get(node << 8 | byte)) is None:
+                    node = links[node]
+                node = to
+                nodes.append(node)
+                for found in ends[node]:
+                    size, token = found
+                    if size == end:
+                        break
+                    left = last[end - size][1]
+                    fits = adjacent.get(left << 20 | token)
+                    if may_follow(left, token) if fits is None else fits:
+                        break
+                last.append(found)
+            code = []
+            while end:
+                size, token = last[end]
+                code.append(packed[token])
+                end -= size
+            out[text] = b"".join(code[::-1])
             before = word
         return out
 
-    def _learn(self, chunks: set[str]) -> None:
-        """Encode the chunks of text that are not known yet."""
-        new = chunks - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = chunks
-        if len(self.adjacent) > 2 * REMEMBERED:
+    def _learn(self, found: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if len(self.adjacent) > REMEMBERED:
             self.adjacent.clear()
-        pieces = {c: [c] if c[1:].isalpha() and (c[0] == " " or c[0].isalpha()) else PIECES.findall(c) for c in new}
-        words = self.encode_words({p for found in pieces.values() for p in found})
-        for chunk, found in pieces.items():
-            self.known[chunk] = words[found[0]] if len(found) == 1 else b"".join([words[p] for p in found])
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Packed token ids of each text. Strings of special tokens in a text
-        become those tokens."""
-        plan = [
-            # each space goes with the word that follows it
-            [p if p in self.special else p.replace(" ", "\0 ").split("\0") if "\0" not in p else CHUNKS.findall(p) for p in parts]
-            for parts in (self.split.split(t) if t and self.split and self.split.search(t) else [t or ""] for t in texts)
-        ]
-        chunks = set().union(*(p for cut in plan for p in cut if isinstance(p, list)))
-        uneven = {c for c in chunks if c[:1] == " " and (c == " " or c[1].isspace())}
-        if uneven:  # runs of white space must be cut as a whole
-            for cut in plan:
-                for i, part in enumerate(cut):
-                    if isinstance(part, list) and not uneven.isdisjoint(part):
-                        cut[i] = CHUNKS.findall("".join(part))
-                        chunks.update(cut[i])
-        self._learn(chunks)
-        known = self.known.__getitem__
-        return [
-            b"".join([b"".join(map(known, p)) if isinstance(p, list) else self.packed[self.special[p]] for p in cut])
-            for cut in plan
-        ]
+        mixed = {c: PIECES.findall(c) for c in found if not (c.isalpha() or c[0] == " " and c[1:].isalpha())}
+        words = self.encode_words({c for c in found if c not in mixed}.union(*mixed.values()))
+        codes = [words[c] if c in words else b"".join([words[p] for p in mixed[c]]) for c in found]
+        size = np.array([*map(len, codes)], np.int64) // 4
+        return np.frombuffer(b"".join(codes), "<u4"), np.cumsum(size) - size, size
+
+    def _encode_parts(self, text: str) -> np.ndarray:
+        """The ids of a text in which strings of special tokens become those
+        tokens."""
+        parts = [[p] if p in self.special else PIECES.findall(p) for p in (self.split.split(text) if self.split else [text])]
+        words = self.encode_words({p for part in parts for p in part if p not in self.special})
+        return np.frombuffer(b"".join([words[p] if p in words else self.packed[self.special[p]] for part in parts for p in part]), "<u4")
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text's begin (one
+        entry more than there are texts). A null text has none."""
+        marks = "|".join([WIDE_SPACE, *(regex.escape(t) for t in self.special)])
+        marked = pc.fill_null(pc.match_substring_regex(texts, marks), False).to_numpy(zero_copy_only=False)
+        ids, edges = self.table.encode(separate_pieces(texts), self._learn)
+        return replace_texts(ids, edges, {i: self._encode_parts(texts[i].as_py()) for i in np.flatnonzero(marked).tolist()})
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of token ids; bytes that are no UTF-8
@@ -160,7 +203,7 @@ _ENCODERS: dict[int, Encoder] = {}
 
 
 def _encoder(spec: str) -> Encoder:
-    """The worker's encoder: tasks that follow each other share what it knows."""
+    """The worker's encoder, which its next task can use again."""
     key = hash(spec)
     if key not in _ENCODERS:
         _ENCODERS.clear()
@@ -177,28 +220,32 @@ def read_spec(spark: SparkSession, path: str) -> str:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "token_ids", decoded: str | None = "decoded") -> DataFrame:
     """``docs`` with the token ids of every whole text (binary, little-endian
     unsigned 32-bit integers) in column ``ids`` and the text decoded from
-    them in column ``decoded``. ``vocabulary`` is the path of the file.
+    them in column ``decoded``; None leaves that column out. ``vocabulary`` is
+    the path of the file.
 
-    A null text counts as empty: no ids, empty decoded text. Columns of these
-    names that ``docs`` already has are replaced."""
+    A null text counts as empty: no ids, empty decoded text. Repeated rows are
+    encoded each. Columns of these names that ``docs`` already has are
+    replaced."""
     spec = docs.sparkSession.sparkContext.broadcast(read_spec(docs.sparkSession, vocabulary))
-    docs = docs.drop(ids, decoded)
+    docs = docs.drop(ids, *([decoded] if decoded else []))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _encoder(spec.value)
-        for batch in batches:
-            for part in slices(batch, text, 4 << 20):
-                codes = coder.encode(part.column(text).to_pylist())
-                texts = [coder.decode(np.frombuffer(c, "<u4")) for c in codes]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(codes, pa.binary()), pa.array(texts, pa.string())],
-                    names=[*part.schema.names, ids, decoded],
-                )
-
-    schema = docs.withColumns({ids: F.lit(b""), decoded: F.lit("")}).schema
+        try:
+            for batch in batches:
+                for part in slices(batch, text):
+                    codes, edges = coder.encode(part.column(text))
+                    columns = [*part.columns, binary_ids(codes, edges)]
+                    if decoded:
+                        columns.append(pa.array([coder.decode(x) for x in np.split(codes, edges[1:-1])], pa.string()))
+                    yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        finally:
+            coder.forget()
+
+    schema = docs.withColumns({ids: F.lit(b"")} | ({decoded: F.lit("")} if decoded else {})).schema
     return docs.mapInArrow(encode, schema)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 
 
 def test_stages(spark, docs, texts, scratch):
@@ -17,8 +18,13 @@ def test_stages(spark, docs, texts, scratch):
     assert all(r.n_tokens * 4 == len(r.token_ids) for r in kept.values())
 
 
-def test_stages_keep_the_columns(spark, docs, scratch):
+def test_stages_keep_the_columns(spark, docs, clashing, scratch):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
-    for table in (docs, docs.limit(0)):
+    clashing = clashing.withColumns({n: F.lit("taken") for n in ("aside", "n_lines", "kept", "component_id", "gone")})
+    for table in (docs, docs.limit(0), clashing):
         for _, step in corpus_pipeline.STAGES[:-1]:
-            assert step(spark, table, scratch).dtypes == docs.dtypes
+            done = step(spark, table, scratch)
+            assert done.dtypes == table.dtypes
+            if table is clashing:
+                assert done.where("failures != 'taken' OR n_words != 'taken' OR leaks != 'taken' OR removed_lines != 'taken'").count() == 0 < done.count()
+        assert corpus_pipeline.encode_tokens(spark, table, scratch).count() == table.count()

@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -175,13 +177,27 @@ def test_encoding_equals_the_library(docs, texts):
     library = Tokenizer.from_file(path)
     coder = bpe.Encoder(open(path, encoding="utf-8").read())
     hard = ["<|endoftext|>a <|endoftext|> ", "  a   b \n\n c", "x\x00y \x00z", "it's we'll ' s", "²½ 12٣\x1c\x85", "aaaa" * 30]
-    for text, code in zip(hard, coder.encode(hard), strict=True):
-        assert np.frombuffer(code, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    draw = random.Random(3)
+    parts = [*hard, "It's", "'", "''s", " 's", "é", "İ", " ", "  ", "\n\n", "\n ", " \n", "\xa0", "»", ",", "('s", "　", "\0", "12", "½", "日本", "😀", "a1b2", "...", "word"]
+    hard += ["".join(draw.choices(parts, k=draw.randint(1, 9))) for _ in range(3000)]
+    ids, edges = coder.encode(pa.array(hard))
+    assert [ids[a:b].tolist() for a, b in zip(edges[:-1], edges[1:])] == [library.encode(t, add_special_tokens=False).ids for t in hard]
     for row in bpe.encode_texts(docs, path).collect():
         assert np.frombuffer(row.token_ids, "<u4").tolist() == library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert row.decoded == (texts[row.doc_id] or "")
 
 
+def test_long_word_takes_little_memory():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    coder = bpe.Encoder(open(path, encoding="utf-8").read())
+    word = "".join(random.Random(1).choices("abcdefghiou", k=100_000))
+    tracemalloc.start()
+    ids, _ = coder.encode(pa.array([word]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert coder.decode(ids) == word and most < 50 << 20
+
+
 @pytest.mark.parametrize("n,top", [(0, 1), (1, 5), (500, 600), (3000, 10**9)])
 def test_trie_level_finds_its_keys(n, top):
     draw = np.random.default_rng(n)
