@@ -31,7 +31,7 @@ CLASSES = np.where(BREAKS, 0, 1).astype(np.uint8)
 CLASSES[list(b" \t")] = 0
 
 #: Phrases that a task holds before it passes them on.
-HELD = 1 << 22
+HELD = 1 << 21
 NAMED = 1 << 19
 COUNTS = "lang string, size int, phrase string, key long, a long"
 
@@ -56,21 +56,33 @@ def _keys(w: Words, lang: np.ndarray, size: int) -> np.ndarray:
     return mix(windows(w, size) + mix(lang + np.uint64(size)))
 
 
-def _frequent_keys(docs: DataFrame, least: int) -> DataFrame:
-    """Hashes of the words and pairs of words that occur ``least`` times."""
+def _frequent_keys(docs: DataFrame, sizes: tuple[int, ...], least: int, frequent: np.ndarray | None = None, growing: np.ndarray | None = None) -> DataFrame:
+    """Hashes of the phrases of ``sizes`` words that occur ``least`` times. With
+    a bit table ``frequent``, only phrases count of which both parts that lack
+    one word are in it, and one of them in ``growing``, if that is given."""
+    tables = docs.sparkSession.sparkContext.broadcast((frequent, growing))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        (frequent, growing), held, size = tables.value, [], 0
 
         def counts() -> pa.RecordBatch:
             keys, n = np.unique(np.concatenate(held), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "a"])
 
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 20):
                 w, lang, follow = _grams(part)
-                held += [_keys(w, lang, 1), _keys(w, lang, 2)[follow > 0]]
-                size += held[-1].size + held[-2].size
+                for length in sizes:
+                    may = follow >= length - 1
+                    if frequent is not None:
+                        shorter = _keys(w, lang, length - 1)
+                        both = _hits(frequent, shorter)
+                        may[:-1] &= both[1:] & both[:-1]
+                        if growing is not None:
+                            either = _hits(growing, shorter)
+                            may[:-1] &= either[1:] | either[:-1]
+                    held.append(_keys(w, lang, length)[may])
+                    size += held[-1].size
                 if size > HELD:
                     yield counts()
                     held, size = [], 0
@@ -121,35 +133,23 @@ class _Tally:
         return pa.RecordBatch.from_arrays([*columns, pa.array(self.keys.view(np.int64)), pa.array(self.counts)], names=["lang", "size", "phrase", "key", "a"])
 
 
-def _counted(docs: DataFrame, sizes: tuple[int, ...], frequent: np.ndarray, growing: np.ndarray | None, least: int) -> DataFrame:
-    """Exact counts of phrases of ``sizes`` words that occur ``least`` times.
-    Words and pairs are those in the bit table ``frequent``; longer phrases are
-    those of which both parts that lack one word are in it, and one of them in
-    ``growing``, if given. A row of size 0 has the number of all words."""
-    context = docs.sparkSession.sparkContext
-    tables = context.broadcast((frequent, growing))
+def _counted(docs: DataFrame, sizes: tuple[int, ...], frequent: np.ndarray, least: int) -> DataFrame:
+    """Exact counts of the phrases of ``sizes`` words that are in the bit table
+    ``frequent`` and occur ``least`` times. A row of size 0 has the number of
+    all words."""
+    table = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, growing = tables.value
         tally, total = _Tally(), {}
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 20):
                 w, hashed, follow = _grams(part)
                 lang = part.column("lang").to_pylist()
                 for name, n in zip(lang, w.counts.tolist()):
                     total[name] = total.get(name, 0) + n
                 for size in sizes:
                     keys = _keys(w, hashed, size)
-                    if size < 3:
-                        may = _hits(frequent, keys)
-                    else:
-                        shorter = _keys(w, hashed, size - 1)
-                        both, may = _hits(frequent, shorter), np.zeros(keys.size, bool)
-                        may[:-1] = both[1:] & both[:-1]
-                        if growing is not None:
-                            either = _hits(growing, shorter)
-                            may[:-1] &= either[1:] | either[:-1]
-                    tally.add(w, lang, size, keys, np.flatnonzero(may & (follow >= size - 1)))
+                    tally.add(w, lang, size, keys, np.flatnonzero(_hits(table.value, keys) & (follow >= size - 1)))
                 if tally.keys.size > NAMED:
                     yield tally.batch()
                     tally = _Tally()
@@ -212,7 +212,9 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, within: int
     rows count again, and a table without words has no phrases."""
     folder = folder or work_dir(docs.sparkSession, "phrases")
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    counts = stage(_counted(docs, (1, 2, 3), _bit_table(_frequent_keys(docs, least)), None, least), folder, "short")
+    short = _bit_table(_frequent_keys(docs, (1, 2), least))
+    short |= _bit_table(_frequent_keys(docs, (3,), least, short))
+    counts = stage(_counted(docs, (1, 2, 3), short, least), folder, "short")
 
     # scores that are settled: of pairs, as all phrases of three words are known
     settled = _best(_surviving(counts, 2, within), top).where(f"rank = {top}").selectExpr("lang", "score AS least_score")
@@ -221,8 +223,8 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, within: int
     three = stage(three.selectExpr("key", f"least_score IS NULL OR {_ratio('a', 'l + a')} >= least_score AS grows"), folder, "growing")
     growing = _bit_table(three.where("grows"))
     if growing.any():
-        four = _counted(docs, (4,), _bit_table(three), growing, least).where("size = 4")
-        counts = counts.unionByName(stage(four, folder, "long"))
+        four = _bit_table(_frequent_keys(docs, (4,), least, _bit_table(three), growing))
+        counts = counts.unionByName(stage(_counted(docs, (4,), four, least).where("size = 4"), folder, "long"))
 
     totals = counts.where("size = 0").selectExpr("lang", "a AS n")
     return _best(_surviving(counts, 4, within), top).join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
