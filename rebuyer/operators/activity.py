@@ -5,8 +5,8 @@ collapsed once to one row per (user, seller, item, category, day) with a count
 per action -- the *activity cube* -- and every later statistic derived from
 that. The cube is built with a hash aggregate, which combines rows inside each
 map task before the shuffle, so a hot seller, item or shopper never ships more
-than one row per key and task. All later levels (pair-day, pair, user-day)
-are again partial aggregates of the level below.
+than one row per key and task. All later levels are again partial aggregates
+of it, with distinct days as bits.
 """
 
 from __future__ import annotations
@@ -17,8 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebuyer.functions.expressions import count_where, is_action
+from rebuyer.operators.days import count_days
 from rebuyer.schemas import CART, CLICK, FAVOURITE, PURCHASE, USER_LOG_COLUMNS
 
+#: Numbers that pairs are mapped to before the log is filtered by them.
+PAIR_CODES = 1 << 20
+
 CUBE_KEY = ["user_id", "seller_id", "item_id", "cat_id", "time_stamp"]
 
 
@@ -31,19 +35,26 @@ def purchases(log: DataFrame) -> DataFrame:
     return filter_action(log, PURCHASE)
 
 
+def may_match(rows: DataFrame, pairs: DataFrame, codes: int = PAIR_CODES) -> DataFrame:
+    """``rows`` without most of those whose (user, seller) is not in ``pairs``,
+    and with all of those whose pair is: a Bloom filter with one hash. Pairs
+    map to at most ``codes`` numbers, which is why they can always be
+    broadcast. What follows then shuffles few rows in vain."""
+    code = F.pmod(F.xxhash64("user_id", "seller_id"), F.lit(codes)).cast("int")
+    known = pairs.select(code.alias("_code")).distinct()
+    return rows.withColumn("_code", code).join(F.broadcast(known), "_code", "left_semi").drop("_code")
+
+
 def candidate_purchases(log: DataFrame, candidates: DataFrame) -> DataFrame:
     """Purchases whose (user, seller) is a candidate. A semi-join never
     multiplies log rows, however often a candidate repeats."""
-    return purchases(log).join(
-        candidates.select("user_id", "seller_id"), ["user_id", "seller_id"], "left_semi"
-    ).select(*USER_LOG_COLUMNS)
+    return lookup_entity(purchases(log), candidates)
 
 
 def lookup_entity(log: DataFrame, pairs: DataFrame) -> DataFrame:
     """Full history, every action code, of the given pairs."""
-    return log.join(pairs.select("user_id", "seller_id"), ["user_id", "seller_id"], "left_semi").select(
-        *USER_LOG_COLUMNS
-    )
+    pairs = pairs.select("user_id", "seller_id")
+    return may_match(log, pairs).join(pairs, ["user_id", "seller_id"], "left_semi").select(*USER_LOG_COLUMNS)
 
 
 def activity_cube(log: DataFrame) -> DataFrame:
@@ -66,43 +77,18 @@ def activity_cube(log: DataFrame) -> DataFrame:
     )
 
 
-def pair_days(cube: DataFrame) -> DataFrame:
-    """One row per (user, seller, day) with the action counts of that day."""
-    return cube.groupBy("user_id", "seller_id", "time_stamp").agg(
-        F.sum("clicks").alias("clicks"),
-        F.sum("carts").alias("carts"),
-        F.sum("purchases").alias("purchases"),
-        F.sum("favourites").alias("favourites"),
-    )
-
-
-def pair_totals(pair_day: DataFrame) -> DataFrame:
+def pair_totals(cube: DataFrame) -> DataFrame:
     """One row per (user, seller) that has any log row: action counts and the
     number of distinct purchase days and click days."""
-    return pair_day.groupBy("user_id", "seller_id").agg(
-        F.sum("clicks").alias("clicks"),
-        F.sum("carts").alias("carts"),
-        F.sum("purchases").alias("purchases"),
-        F.sum("favourites").alias("favourites"),
-        count_where(F.col("purchases") > 0).alias("buy_days"),
-        count_where(F.col("clicks") > 0).alias("click_days"),
-    )
-
-
-def user_days_of_cube(cube: DataFrame) -> DataFrame:
-    """One row per (user, day) straight from the cube."""
-    return cube.groupBy("user_id", "time_stamp").agg(
-        F.max(F.col("purchases") > 0).alias("bought"),
-        F.max(F.col("clicks") > 0).alias("clicked"),
-    )
+    days = {"buy_days": F.col("purchases") > 0, "click_days": F.col("clicks") > 0}
+    counts = [F.sum(c).alias(c) for c in ("clicks", "carts", "purchases", "favourites")]
+    return count_days(cube, ["user_id", "seller_id"], days, *counts)
 
 
 def purchase_pairs(log: DataFrame) -> DataFrame:
     """Every pair that purchased: purchase rows and distinct purchase days.
     Only purchases leave the scan."""
-    return purchases(log).groupBy("user_id", "seller_id").agg(
-        F.count("*").alias("purchases"), F.countDistinct("time_stamp").alias("buy_days")
-    )
+    return count_days(purchases(log), ["user_id", "seller_id"], {"buy_days": F.lit(True)}, F.count("*").alias("purchases"))
 
 
 def pair_purchase_days(log: DataFrame) -> DataFrame:

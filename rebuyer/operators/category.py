@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rebuyer.functions.expressions import count_where, is_action, sum_long
 from rebuyer.operators.activity import activity_cube, candidate_purchases, purchases
+from rebuyer.operators.days import count_days
 from rebuyer.schemas import PURCHASE
 
 
@@ -22,12 +23,12 @@ def category_seller_sales(cube: DataFrame) -> DataFrame:
 def category_repeat_table(cube: DataFrame) -> DataFrame:
     """(cat, repeat_buyers) for categories with purchases: users whose
     purchases in the category, at any seller, fall on more than one day."""
-    user_cat_days = (
-        cube.where(F.col("purchases") > 0)
-        .groupBy("cat_id", "user_id")
-        .agg(F.countDistinct("time_stamp").alias("days"))
-    )
-    return user_cat_days.groupBy("cat_id").agg(count_where(F.col("days") > 1).alias("repeat_buyers"))
+    return _repeat_buyers(cube.where(F.col("purchases") > 0))
+
+
+def _repeat_buyers(bought: DataFrame) -> DataFrame:
+    days = count_days(bought, ["cat_id", "user_id"], {"days": F.lit(True)})
+    return days.groupBy("cat_id").agg(count_where(F.col("days") > 1).alias("repeat_buyers"))
 
 
 def category_stats(cube: DataFrame) -> DataFrame:
@@ -52,8 +53,7 @@ def category_seller_count(log: DataFrame) -> DataFrame:
 
 def category_repeat_buyers(log: DataFrame) -> DataFrame:
     """Users who buy in each category on more than one day, at any seller."""
-    days = purchases(log).groupBy("cat_id", "user_id").agg(F.countDistinct("time_stamp").alias("days"))
-    repeat = days.groupBy("cat_id").agg(count_where(F.col("days") > 1).alias("repeat_buyers"))
+    repeat = _repeat_buyers(purchases(log))
     return log.select("cat_id").distinct().join(repeat, "cat_id", "left").fillna(0, ["repeat_buyers"])
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuyer.operators.activity import activity_cube, lookup_entity, pair_days, pair_totals, purchase_pairs
+from rebuyer.operators.activity import activity_cube, lookup_entity, pair_totals, purchase_pairs
 from rebuyer.operators.category import CANDIDATE_PURCHASES_CTE, CATEGORY_STATS_CTE, ITEM_SHARE_CTE
 
 
@@ -47,7 +47,7 @@ def pair_activity(log: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def pair_activity_all(log: DataFrame, candidates: DataFrame) -> DataFrame:
     mine = lookup_entity(log, candidates)
-    return pair_activity_all_actions(pair_totals(pair_days(activity_cube(mine))), candidates)
+    return pair_activity_all_actions(pair_totals(activity_cube(mine)), candidates)
 
 
 def pair_category_stats(keys: DataFrame) -> DataFrame:

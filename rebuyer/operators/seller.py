@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rebuyer.functions.expressions import count_where, is_action, sum_long
 from rebuyer.operators.activity import activity_cube, candidate_purchases, purchase_pairs, purchases
+from rebuyer.operators.days import count_days
 from rebuyer.schemas import CART, FAVOURITE, PURCHASE
 from rebuyer.sources.tables import labelled_candidates
 
@@ -119,9 +120,7 @@ def item_stats(cand_cube: DataFrame) -> DataFrame:
     min and mean candidate purchases per item, and max, min and mean number
     of users buying the item on more than one day (zeros included). One
     aggregation chain serves both."""
-    user_item = cand_cube.groupBy("seller_id", "item_id", "user_id").agg(
-        F.sum("purchases").alias("sales"), F.countDistinct("time_stamp").alias("days")
-    )
+    user_item = count_days(cand_cube, ["seller_id", "item_id", "user_id"], {"days": F.lit(True)}, F.sum("purchases").alias("sales"))
     per_item = user_item.groupBy("seller_id", "item_id").agg(
         F.sum("sales").alias("sales"), count_where(F.col("days") > 1).alias("repeat")
     )

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from rebuyer.functions.expressions import count_where, is_action, sum_long
 from rebuyer.operators.activity import purchase_pairs
+from rebuyer.operators.days import count_days
 from rebuyer.schemas import CART, CLICK, FAVOURITE, PURCHASE
 
 
-def user_activity(totals: DataFrame, user_day: DataFrame) -> DataFrame:
+def user_activity(totals: DataFrame, cube: DataFrame) -> DataFrame:
     """One row per user of the log: action counts, repeat sellers, and the
     distinct purchase and click days."""
     counts = totals.groupBy("user_id").agg(
@@ -20,10 +21,7 @@ def user_activity(totals: DataFrame, user_day: DataFrame) -> DataFrame:
         sum_long("clicks").alias("clicks"),
         count_where(F.col("buy_days") > 1).cast("bigint").alias("repeat_sellers"),
     )
-    days = user_day.groupBy("user_id").agg(
-        count_where(F.col("bought")).cast("bigint").alias("buy_days"),
-        count_where(F.col("clicked")).cast("bigint").alias("click_days"),
-    )
+    days = count_days(cube, ["user_id"], {"buy_days": F.col("purchases") > 0, "click_days": F.col("clicks") > 0})
     return counts.join(days, "user_id")
 
 
@@ -35,13 +33,7 @@ def user_action_counts(log: DataFrame) -> DataFrame:
 
 def user_active_days(log: DataFrame) -> DataFrame:
     """Distinct purchase days and click days per shopper."""
-    days = log.groupBy("user_id", "time_stamp").agg(
-        F.bool_or(is_action(PURCHASE)).alias("bought"), F.bool_or(is_action(CLICK)).alias("clicked")
-    )
-    dated = F.col("time_stamp").isNotNull()
-    return days.groupBy("user_id").agg(
-        count_where(dated & F.col("bought")).alias("buy_days"), count_where(dated & F.col("clicked")).alias("click_days")
-    )
+    return count_days(log, ["user_id"], {"buy_days": is_action(PURCHASE), "click_days": is_action(CLICK)})
 
 
 def user_repeat_sellers(log: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebuyer.functions.expressions import is_valid_day
-from rebuyer.operators.activity import activity_cube, candidate_cube, pair_days, pair_totals, purchases, user_days_of_cube
+from rebuyer.operators.activity import activity_cube, candidate_cube, pair_totals, purchases
 from rebuyer.operators.category import category_keys, category_stats
 from rebuyer.operators.demographics import imputed_pairs, resolve_demographics, seller_modes, user_modes
 from rebuyer.operators.pair import pair_category_stats
@@ -37,17 +37,19 @@ def _zero(col: str) -> F.Column:
 
 @dataclass
 class FeatureTables:
-    """The intermediate tables of the feature job, built lazily on one cube."""
+    """The intermediate tables of the feature job, built lazily on one cube:
+    that of ``log``, or a stored ``cube``, with which no log is needed."""
 
-    log: DataFrame
+    log: DataFrame | None
     user_info: DataFrame
     population: DataFrame | None = None
     stage_dir: str | None = None
+    cube: DataFrame | None = None
 
     def __post_init__(self) -> None:
-        self.cube = stage(activity_cube(self.log), self.stage_dir, "activity_cube")
-        self.pair_day = pair_days(self.cube)
-        self.totals = stage(pair_totals(self.pair_day), self.stage_dir, "pair_totals")
+        if self.cube is None:
+            self.cube = stage(activity_cube(self.log), self.stage_dir, "activity_cube")
+        self.totals = stage(pair_totals(self.cube), self.stage_dir, "pair_totals")
         self.profile = stage(profiles(self.user_info), self.stage_dir, "profiles")
         self.pop = distinct_pairs(self.population) if self.population is not None else None
 
@@ -69,7 +71,7 @@ class FeatureTables:
 
     def users(self) -> DataFrame:
         """user_id plus the six activity features of every user in the log."""
-        return user_activity(self.totals, user_days_of_cube(self.cube)).select(
+        return user_activity(self.totals, self.cube).select(
             "user_id",
             F.col("buy_days").alias("user_buy_days"),
             F.col("repeat_sellers").alias("user_repeat_sellers"),
@@ -180,19 +182,21 @@ def _candidate_rows(pairs: DataFrame) -> DataFrame:
 
 
 def build_features(
-    log: DataFrame,
+    log: DataFrame | None,
     user_info: DataFrame,
     pairs: DataFrame,
     population: DataFrame | None = None,
     pair_scope: str = "coded",
     stage_dir: str | None = None,
+    cube: DataFrame | None = None,
 ) -> DataFrame:
     """The 31 features for every distinct pair of ``pairs`` (label passed
     through when present). Candidate-restricted statistics use
-    ``population`` when given, else the pairs themselves."""
+    ``population`` when given, else the pairs themselves. With the stored
+    activity table as ``cube``, no log is read."""
     cand = _candidate_rows(pairs)
     pop = pairs if population is None else population
-    tables = FeatureTables(log, user_info, pop, stage_dir)
+    tables = FeatureTables(log, user_info, pop, stage_dir, cube)
     return tables.all_features(cand, pair_scope)
 
 

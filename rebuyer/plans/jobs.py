@@ -10,20 +10,19 @@ from __future__ import annotations
 
 import hashlib
 import os
-import time
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebuyer.functions import expressions as ex
 from rebuyer.models.learners import FoldEnsemble, Learner, both_learners, fit_select_scale, logistic_learner
-from rebuyer.operators import activity, brand, category, demographics, metrics, pair, quality, selection, seller, timing, user
+from rebuyer.models import registry
+from rebuyer.operators import activity, brand, category, demographics, funnel, metrics, pair, quality, recency, selection, seller, timing, user
 from rebuyer.plans import features as feat
-from rebuyer.plans import training
+from rebuyer.plans import increments, training
 from rebuyer.session import checkpoint_root, work_dir
 from rebuyer.sources import ingest, sinks, store
-from rebuyer.sources.staging import list_folders, path_exists, stage, write_marker
+from rebuyer.sources.staging import stage
 from rebuyer.sources.tables import candidates, profiles, read_table, table_path
 from rebuyer.streaming import merge
 
@@ -43,7 +42,7 @@ def _staged_totals(spark: SparkSession, log: DataFrame, job: str) -> DataFrame:
     """The pair totals, written once for a job whose plan uses them in
     several branches."""
     cube = activity.activity_cube(log)
-    return stage(activity.pair_totals(activity.pair_days(cube)), _stage_dir(spark, job), "pair_totals")
+    return stage(activity.pair_totals(cube), _stage_dir(spark, job), "pair_totals")
 
 
 def _category_keys(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
@@ -358,6 +357,27 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_features(spark, data_dir)
 
 
+def build_features_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same features from an activity table that is kept day by day: the
+    log is added in successive batches of days, and the earliest once more, as
+    after a repeated delivery."""
+    log, info, pairs = _read(spark, data_dir, "user_log", "user_info", "train_pairs")
+    folder = work_dir(spark, "rebuyer", "build_features_by_day")
+    days = os.path.join(folder, "days")
+    for batch in _day_batches(log):
+        increments.add_days(log.where(batch), days)
+    df = feat.build_features(None, info, pairs, stage_dir=os.path.join(folder, "stage"), cube=increments.stored_activity(spark, days))
+    return write_feature_table(df, os.path.join(folder, "features"))
+
+
+def build_timing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated features of all candidate pairs, written as a table: how long, how
+    recently and how regularly the shopper dealt with the seller."""
+    log, train, test = _read(spark, data_dir, "user_log", "train_pairs", "test_pairs")
+    folder = work_dir(spark, "rebuyer", "build_timing_features")
+    return stage(recency.timing_features(log, train, test, folder), folder, "features")
+
+
 def build_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 31 features of the pairs to score, written as the scoring table."""
     return scoring_features(spark, data_dir)
@@ -514,69 +534,85 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Learners and the fold ensemble ---------------------------------------------
 
-ENSEMBLE_LAYOUT = "fold-ensemble-v3"
 
+def models_root(spark: SparkSession) -> str:
+    """Folder of the saved ensembles."""
+    return os.path.join(checkpoint_root(spark), "rebuyer", "ensembles")
 
-def _ensemble_root(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the training runs on the rows that ``data_dir`` holds now. It
-    is named by the rows of the training tables, not by their path, so changed
-    tables never meet an ensemble of the old ones."""
-    sums = [ENSEMBLE_LAYOUT]
-    for table in _read(spark, data_dir, "user_log", "user_info", "train_pairs"):
-        row_hash = F.xxhash64(*table.columns).cast("decimal(20,0)")
-        sums.append(str(table.agg(F.count("*"), F.sum(row_hash)).first()))
-    key = hashlib.sha1("|".join(sums).encode()).hexdigest()[:16]
-    return os.path.join(checkpoint_root(spark), "rebuyer", "ensembles", key)
 
+def _model_name(data_dir: str, model: str | None) -> str:
+    """``model``, or the name of the model of the folder ``data_dir``."""
+    return model or "of-" + hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
 
-def fit_and_save_ensemble(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    """Train the fold ensemble on the training table of ``data_dir`` and save
-    selector-scaler, ten models, held-out scores and per-fold evaluation in a
-    new run folder (earlier runs are left as they are); returns the stored
-    evaluation and the run folder."""
-    run = time.strftime("%Y%m%d-%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    path = os.path.join(_ensemble_root(spark, data_dir), run)
-    (pairs,) = _read(spark, data_dir, "train_pairs")
-    result = training.train_ensemble(training_features(spark, data_dir), pairs, store_dir=path)
+
+def save_ensemble(spark: SparkSession, features: DataFrame, pairs: DataFrame, name: str, root: str | None = None) -> str:
+    """Train the fold ensemble and save selector-scaler, ten models, held-out
+    scores and per-fold evaluation as a new run of the model ``name``; earlier
+    runs stay. Returns the run's folder."""
+    path = registry.new_run(root or models_root(spark), name)
+    result = training.train_ensemble(features, pairs, store_dir=path)
     result.ensemble.save(os.path.join(path, "models"))
     result.metrics.write.mode("overwrite").parquet(os.path.join(path, "metrics"))
-    write_marker(spark, os.path.join(path, "_COMPLETE"))
-    return spark.read.parquet(os.path.join(path, "metrics")), path
+    registry.finish_run(spark, path)
+    return path
+
 
+def load_ensemble(spark: SparkSession, name: str, run: str | None = None, root: str | None = None) -> FoldEnsemble:
+    """The newest saved ensemble ``name``, or an earlier ``run`` of it."""
+    return FoldEnsemble.load(spark, os.path.join(registry.find_run(spark, root or models_root(spark), name, run), "models"))
 
-def _latest_run(spark: SparkSession, root: str) -> str | None:
-    if not path_exists(spark, root):
-        return None
-    runs = sorted(p for p in list_folders(spark, root) if path_exists(spark, os.path.join(root, p, "_COMPLETE")))
-    return os.path.join(root, runs[-1]) if runs else None
+
+def fit_and_save_ensemble(spark: SparkSession, data_dir: str, model: str | None = None) -> str:
+    """Train on the tables of ``data_dir`` and save the ensemble."""
+    (pairs,) = _read(spark, data_dir, "train_pairs")
+    return save_ensemble(spark, training_features(spark, data_dir), pairs, _model_name(data_dir, model))
 
 
-def saved_ensemble(spark: SparkSession, data_dir: str) -> tuple[FoldEnsemble, str]:
-    """The newest complete saved ensemble of ``data_dir``, trained first if
-    there is none."""
-    path = _latest_run(spark, _ensemble_root(spark, data_dir))
-    if path is None:
-        _, path = fit_and_save_ensemble(spark, data_dir)
-    return FoldEnsemble.load(spark, os.path.join(path, "models")), path
+def saved_ensemble(spark: SparkSession, data_dir: str, model: str | None = None) -> FoldEnsemble:
+    """The saved ensemble ``model``, whatever rows the tables have gained since
+    it was trained. Without a name, that of ``data_dir``, which is trained
+    first if there is none."""
+    name = _model_name(data_dir, model)
+    if model is None and not registry.complete_runs(spark, models_root(spark), name):
+        fit_and_save_ensemble(spark, data_dir)
+    return load_ensemble(spark, name)
 
 
-def train_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_ensemble(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Select, scale, cross-validate both learners over five folds, save the
     ten models, and report held-out rows, positives and AUC per fold and
     model."""
-    metrics, _ = fit_and_save_ensemble(spark, data_dir)
-    return metrics
+    return spark.read.parquet(os.path.join(fit_and_save_ensemble(spark, data_dir, model), "metrics"))
 
 
-def predict_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_pairs(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Score the pairs to be scored with the saved ensemble and write the
     submission CSV; returns the file read back."""
-    ensemble, _ = saved_ensemble(spark, data_dir)
+    ensemble = saved_ensemble(spark, data_dir, model)
     (pairs,) = _read(spark, data_dir, "test_pairs")
     out = training.predict(ensemble, scoring_features(spark, data_dir), pairs)
     return sinks.write_predictions(out, os.path.join(work_dir(spark, "rebuyer", "predict_pairs"), "csv"))
 
 
+def score_with_earlier_model(spark: SparkSession, data_dir: str, cutoff: int = 1111) -> DataFrame:
+    """Scores of the same pairs from two saved ensembles, each loaded by name:
+    'earlier', trained on the log up to the day code ``cutoff``, and 'current',
+    trained on all of it."""
+    log, info, train, test = _read(spark, data_dir, "user_log", "user_info", "train_pairs", "test_pairs")
+    folder = work_dir(spark, "rebuyer", "score_with_earlier_model")
+    for name, rows in {"earlier": log.where(F.col("time_stamp") <= cutoff), "current": log}.items():
+        df = feat.build_features(rows, info, train, stage_dir=os.path.join(folder, name, "stage"))
+        save_ensemble(spark, write_feature_table(df, os.path.join(folder, name, "features")), train, name, folder)
+    scoring, pairs = scoring_features(spark, data_dir), candidates(test)
+    scored = [
+        training.predict(load_ensemble(spark, name, root=folder), scoring, pairs).select(
+            F.lit(name).alias("model"), "user_id", "seller_id", "label", "score"
+        )
+        for name in ("earlier", "current")
+    ]
+    return scored[0].unionByName(scored[1])
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blended scores of the test pairs from the ensemble in memory and from
     its saved copy loaded in a new session; both must agree exactly."""
@@ -600,7 +636,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled pair's held-out score from each learner; the fitted
     models are saved."""
-    _, path = fit_and_save_ensemble(spark, data_dir)
+    path = fit_and_save_ensemble(spark, data_dir)
     return spark.read.parquet(os.path.join(path, "holdout")).select(
         "user_id", "seller_id", "fold", "label", "svm_score", "rf_score"
     )
@@ -670,6 +706,16 @@ def scan_log_partition(spark: SparkSession, data_dir: str, seller_id: int = 3386
     return store.scan_seller(spark, path, seller_id)
 
 
+def _day_batches(log: DataFrame) -> list[Column]:
+    """Conditions that cut the log into successive batches of whole days; the
+    first batch comes again at the end."""
+    day = F.col("time_stamp")
+    days = sorted(r[0] for r in log.where(day.isNotNull()).select(day).distinct().collect())
+    size = max(1, -(-len(days) // MERGE_BATCHES))
+    batches = [day.between(days[i], days[min(i + size, len(days)) - 1]) for i in range(0, len(days), size)]
+    return [*batches, *batches[:1]]
+
+
 def merge_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-shopper activity table after merging the log in successive
     batches of whole days, rows without a day first. The earliest days are
@@ -677,15 +723,18 @@ def merge_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     nothing."""
     (log,) = _read(spark, data_dir, "user_log")
     path = os.path.join(work_dir(spark, "rebuyer", "merge_user_activity"), "days")
-    day = F.col("time_stamp")
-    days = sorted(r[0] for r in log.where(day.isNotNull()).select(day).distinct().collect())
-    size = max(1, -(-len(days) // MERGE_BATCHES))
-    batches = [day.between(days[i], days[min(i + size, len(days)) - 1]) for i in range(0, len(days), size)]
-    for batch in [day.isNull(), *batches, *batches[:1]]:
+    for batch in [F.col("time_stamp").isNull(), *_day_batches(log)]:
         merge.merge_days(log.where(batch), path)
     return merge.merged_activity(spark, path)
 
 
+def seller_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: visitors, interested shoppers, buyers, and the days that
+    buyers take to decide."""
+    (log,) = _read(spark, data_dir, "user_log")
+    return funnel.seller_funnel(log)
+
+
 def orphan_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates lacking purchases of the pair or a shopper profile."""
     log, info, train, test = _read(spark, data_dir, "user_log", "user_info", "train_pairs", "test_pairs")
@@ -695,6 +744,6 @@ def orphan_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Importance of each selected feature in each fold's forest of the
     saved ensemble (trained first if there is none)."""
-    ensemble, _ = saved_ensemble(spark, data_dir)
+    ensemble = saved_ensemble(spark, data_dir)
     schema = "fold int, feature_index int, feature string, importance double"
     return spark.createDataFrame(ensemble.forest_importances(), schema)
