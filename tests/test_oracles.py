@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from rebuyer.operators import activity, brand, category, demographics, metrics, pair, quality, selection, seller, timing, user
+from rebuyer.operators import funnel, recency, activity, brand, category, demographics, metrics, pair, quality, selection, seller, timing, user
 from rebuyer.plans import feature_sql, jobs, model_sql
 from rebuyer.sources import ingest, store
 from rebuyer.streaming import merge
@@ -82,6 +82,9 @@ CASES = {
     "scan_log_partition": (jobs.scan_log_partition, store.SCAN_LOG_PARTITION_SQL),
     "merge_user_activity": (jobs.merge_user_activity, merge.MERGE_USER_ACTIVITY_SQL),
     "orphan_candidates": (jobs.orphan_candidates, quality.ORPHAN_CANDIDATES_SQL),
+    "build_features_by_day": (jobs.build_features_by_day, feature_sql.BUILD_FEATURES_SQL),
+    "build_timing_features": (jobs.build_timing_features, recency.BUILD_TIMING_FEATURES_SQL),
+    "seller_funnel": (jobs.seller_funnel, funnel.SELLER_FUNNEL_SQL),
 }
 
 # The feature-table jobs are the slowest; on the copy with odd rows they
@@ -91,6 +94,7 @@ ODD_CASES = [
     "user_features", "build_features", "build_scoring_features", "stratified_folds", "roc_auc",
     "confusion_counts", "blend_predict", "write_predictions", "ingest_user_log", "ingest_user_info",
     "ingest_pairs", "orphan_candidates", "merge_user_activity",
+    "build_timing_features", "seller_funnel", "user_active_days", "seller_repeat_buyers", "category_repeat_buyers",
 ]
 
 

@@ -76,15 +76,19 @@ def test_counts_of_purchases_read_only_purchases(spark, data_root, job):
     assert scans and all("EqualTo(action_type,2)" in line for line in scans)
 
 
-def test_saved_ensembles_belong_to_the_rows_they_were_trained_on(spark, data_root, scratch):
-    source = os.path.join(data_root, "sf0.001")
-    for name in ("user_log", "user_info", "train_pairs"):
-        spark.read.parquet(os.path.join(source, f"{name}.parquet")).write.parquet(os.path.join(scratch, f"{name}.parquet"))
-    first = jobs._ensemble_root(spark, scratch)
-    assert first == jobs._ensemble_root(spark, source)
-    pairs = spark.read.parquet(os.path.join(source, "train_pairs.parquet"))
-    pairs.where("label = 0").write.mode("overwrite").parquet(os.path.join(scratch, "train_pairs.parquet"))
-    assert jobs._ensemble_root(spark, scratch) != first
+def test_candidates_filter_the_log_before_it_is_shuffled(spark):
+    """A made-up log in which one pair in fifty is a candidate."""
+    log = spark.createDataFrame([(u, u % 50, u % 5, u % 90, None, 1101, 2) for u in range(20_000)], USER_LOG_SCHEMA)
+    pairs = log.where("user_id % 50 = 0").select("user_id", "seller_id")
+    found = activity.candidate_purchases(log, pairs)
+    assert found.count() == 400 <= activity.may_match(log, pairs).count() < 600
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(activity.candidate_purchases(log, pairs))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning(user_id") < plan.index("BroadcastHashJoin")
 
 
 def test_pairs_of_a_hot_seller_are_split_in_the_join(spark, scratch):
