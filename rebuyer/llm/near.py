@@ -158,6 +158,14 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, text: str, n: int, percent: in
     return stage(joined.mapInArrow(confirm, "a long, b long"), folder, "links")
 
 
+def _first_shared(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For pairs of signatures, given by rows of symbols, the number of the
+    first key that both have."""
+    differ = x != y
+    wrong = differ.reshape(len(x), CHUNKS, WIDTH).sum(2).repeat(WIDTH, 1)
+    return np.argmax(wrong == differ, 1)
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Sorted batches, cut so that no group of rows is divided."""
     rest = None
@@ -176,13 +184,15 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _across(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of different components that may be similar enough among the rows
-    (``key``, ``n`` rows of that key, ``id``, ``component``, size and parity).
-    Rows of a key are dealt into blocks of about BLOCK, and each two blocks
-    are one group."""
+    (``key``, its number ``at``, ``n`` rows of that key, ``id``, ``component``,
+    size, parity and signature). Rows of a key are dealt into blocks of about
+    BLOCK, and each two blocks are one group. A pair that shares several keys
+    is returned for the first of them."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _runs(batches):
-            group, own, component, ids = (table.column(c).to_numpy() for c in ("group", "own", "component", "id"))
+            group, own, component, ids, at = (table.column(c).to_numpy() for c in ("group", "own", "component", "id", "at"))
+            symbols = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint16).reshape(-1, SYMBOLS)
             size, bits = table.column("n_shingles").to_numpy(), _bits(table.column("parity"))
             left, step = np.arange(group.size - 1), 1
             while left.size:
@@ -190,6 +200,7 @@ def _across(members: DataFrame, percent: int) -> DataFrame:
                 left = left[group[left] == group[left + step]]
                 i = left[(component[left] != component[left + step]) & ((own[left] != own[left + step]) | (own[left] < 0))]
                 i = i[may_be_similar(size[i] + size[i + step], bits[i], bits[i + step], percent)]
+                i = i[_first_shared(symbols[i], symbols[i + step]) == at[i]]
                 if i.size:
                     yield pa.RecordBatch.from_arrays([pa.array(ids[i]), pa.array(ids[i + step])], names=["a", "b"])
                 step += 1
@@ -203,8 +214,10 @@ def _across(members: DataFrame, percent: int) -> DataFrame:
         F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("own"),
         "id",
         "component",
+        "at",
         "n_shingles",
         "parity",
+        "signature",
     )
     found = dealt.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "a long, b long")
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -230,7 +243,7 @@ def near_duplicates(
     sets = stage(sets, folder, "equal")
     entries = sets.select(F.col("first").alias("id"), "signature", "parity", "n_shingles")
 
-    keyed = entries.select("id", F.explode(_keys()).alias("key"))
+    keyed = entries.select("id", F.posexplode(_keys()).alias("at", "key"))
     hubs = stage(keyed.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1"), folder, "hubs")
     shared = stage(keyed.join(hubs, "key"), folder, "shared")
     stars = shared.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
@@ -241,7 +254,7 @@ def near_duplicates(
     placed = stage(placed, folder, "placed")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     mixed = stage(mixed.select("key"), folder, "mixed")
-    members = placed.join(mixed, "key").join(entries.drop("signature"), "id")
+    members = placed.join(mixed, "key").join(entries, "id")
     more = _confirmed(_across(members, percent), docs, "text", shingle, percent, part(folder, "across"))
 
     found = stage(connected_components(links.unionByName(more), part(folder, "all")), folder, "components")
