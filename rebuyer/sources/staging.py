@@ -57,3 +57,28 @@ def list_folders(spark, path: str) -> list[str]:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+def create_text(spark, path: str, text: str) -> None:
+    """Write ``text`` to a new file; fails if ``path`` exists."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    file = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, False)
+    file.write(bytearray(text.encode()))
+    file.close()
+
+
+def read_texts(spark, folder: str) -> list[str]:
+    """The contents of the small text files in ``folder``, in order of their
+    names; none if there is no such folder."""
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    texts = []
+    for path in sorted((st.getPath() for st in fs.listStatus(hpath) if st.isFile()), key=lambda p: p.getName()):
+        file = fs.open(path)
+        texts.append(bytes(file.readAllBytes()).decode())
+        file.close()
+    return texts

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rebuyer.functions.expressions import count_where, is_action
 from rebuyer.schemas import CART, CLICK, FAVOURITE, PURCHASE, USER_LOG_SCHEMA
-from rebuyer.sources.store import DEFAULT_BUCKETS, write_load
+from rebuyer.sources.store import write_load
 
 # Keeps the state of running tables on local disk, not on the executors' heap.
 STATE_STORE = {
@@ -45,7 +45,7 @@ def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int |
 
 
 def start_grouped_store(
-    stream: DataFrame, store_path: str, checkpoint: str, n_buckets: int = DEFAULT_BUCKETS
+    stream: DataFrame, store_path: str, checkpoint: str, n_buckets: int | None = None
 ) -> StreamingQuery:
     """Append arriving rows to the seller-grouped dataset at ``store_path``,
     which a batch job may have written; processes what is available, then

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rebuyer.plans.jobs import write_feature_table
@@ -71,12 +72,55 @@ def test_grouped_store_round_trip_and_pruned_scan(spark, scratch):
         assert sorted(store.read_grouped(spark, p).collect()) == sorted(log.collect())
     store.partition_log(log, os.path.join(scratch, "store"), n_buckets=4)
     assert store.read_grouped(spark, paths["seller"]).count() == len(rows)
-    scan = store.scan_seller(spark, paths["seller"], 3, n_buckets=4)
+    scan = store.scan_seller(spark, paths["seller"], 3)
     assert sorted(scan.collect()) == sorted(r for r in log.collect() if r["seller_id"] == 3)
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(seller_bucket" in plan
     buckets = {r["seller_bucket"] for r in spark.read.parquet(paths["seller"]).select("seller_bucket", "seller_id").distinct().where("seller_id = 3").collect()}
     assert len(buckets) == 1
+    assert store.scan_seller(spark, paths["seller"], 99).count() == 0
+
+
+def test_buckets_grow_with_the_rows():
+    assert store.buckets_for(0) == store.buckets_for(store.BUCKET_ROWS) == store.LEAST_BUCKETS
+    for rows in (10**9, 10**12):
+        assert store.BUCKET_ROWS / 2 < rows / store.buckets_for(rows) <= store.BUCKET_ROWS
+
+
+def test_compaction_keeps_every_row_for_every_reader(spark, scratch):
+    def log(first, n):
+        return spark.createDataFrame([(u, u, 1, u % 5, None, 1111, 2) for u in range(first, first + n)] * 2, USER_LOG_SCHEMA)
+
+    def sellers(df):
+        return sorted(r["user_id"] for r in df.collect())
+
+    path = store.write_grouped(log(0, 20), scratch, "seller", n_buckets=2)
+    for i, n_buckets in enumerate((4, 8)):  # loads with unlike numbers of buckets
+        store.write_load(log(20 + 10 * i, 10), path, "seller", f"stream-{i}", n_buckets)
+    early, every = store.read_grouped(spark, path), sorted([*range(40)] * 2)
+    one = [u for u in every if u % 5 == 3]
+    assert sellers(early) == every and sellers(store.scan_seller(spark, path, 3)) == one
+
+    loads, notes = store.current_loads(spark, path)
+    assert store.compact(spark, path, n_buckets=16) == 3
+    assert len(store.current_loads(spark, path)[0]) == 1
+    late = store.scan_seller(spark, path, 3)
+    assert sellers(early) == sellers(store.read_grouped(spark, path)) == every and sellers(late) == one
+    assert all("buckets=16" in f for f in late.inputFiles())
+
+    # a batch that its stream writes again does not come back; a new one counts
+    store.write_load(log(20, 10), path, "seller", "stream-0", 4)
+    store.write_load(log(40, 1), path, "seller", "stream-2", 4)
+    assert sellers(store.read_grouped(spark, path)) == [*every, 40, 40]
+    # a second compaction of the same loads comes too late and changes nothing
+    with pytest.raises(Exception, match="exist"):
+        store._replace(log(0, 40), path, "seller", loads, notes, 4)
+    assert sellers(store.read_grouped(spark, path)) == [*every, 40, 40]
+
+
+def test_store_of_an_empty_log(spark, scratch):
+    path = store.write_grouped(spark.createDataFrame([], USER_LOG_SCHEMA), scratch, "seller")
+    assert store.read_grouped(spark, path).count() == store.scan_seller(spark, path, 3).count() == store.compact(spark, path) == 0
 
 
 def test_prediction_csv_round_trip(spark, scratch):
