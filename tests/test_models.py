@@ -7,9 +7,11 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rebuyer.models.kernel import dual_weights, exact_kernel_learner, radial
 from rebuyer.models.learners import (
     EnsembleSettings,
     FoldEnsemble,
@@ -17,11 +19,12 @@ from rebuyer.models.learners import (
     KernelSvmSettings,
     fit_kernel_svm,
     fit_random_forest,
+    logistic_learner,
     rf_score,
     svm_score,
 )
 from rebuyer.operators.metrics import roc_auc, stack_models
-from rebuyer.plans.training import predict, train_ensemble
+from rebuyer.plans.training import compare_learners, predict, train_ensemble
 from rebuyer.schemas import FEATURES
 
 SMALL = EnsembleSettings(
@@ -114,3 +117,24 @@ def test_kernel_svm_on_a_handful_of_rows(spark, planted):
     df = _vector_rows(spark, planted).orderBy("user_id").limit(3)
     scored = svm_score(fit_kernel_svm(df, KernelSvmSettings(n_fourier=16, max_iter=5)), df).collect()
     assert len(scored) == 3 and all(0.0 <= r["svm_score"] <= 1.0 for r in scored)
+
+
+def test_exact_kernel_weights_are_the_optimum():
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(80, 3))
+    sign = np.where(x[:, 0] * x[:, 1] > 0, 1.0, -1.0)
+    sign[:6] *= -1  # some rows that no rule fits
+    kernel = radial(x, x, 0.5)
+    weight = dual_weights(kernel, sign, 2.0, 1e-6, 5000)
+    share, fit = weight * sign, sign * (kernel @ weight)
+    assert share.min() >= 0 and share.max() <= 2
+    # rows beyond the margin weigh nothing, those within it weigh all they can
+    assert (share[fit > 1.001] == 0).all() and (share[fit < 0.999] == 2).all()
+
+
+def test_learners_side_by_side(spark, planted, scratch):
+    pairs = planted.select("user_id", "seller_id", "label")
+    rows = compare_learners(planted, pairs, [exact_kernel_learner(SMALL.svm), logistic_learner()], scratch, SMALL).collect()
+    assert sorted((r["fold"], r["learner"]) for r in rows) == [(f, m) for f in range(5) for m in ("exact_svm", "logistic")]
+    auc = {m: sum(r["holdout_auc"] for r in rows if r["learner"] == m) / 5 for m in ("exact_svm", "logistic")}
+    assert auc["exact_svm"] > auc["logistic"]  # no line separates the ring
