@@ -48,19 +48,36 @@ BANDS = (20, 32, 64, 128)
 
 def match_spans(text: Column, pattern: str) -> Column:
     """Start, end (exclusive) and string of each leftmost match, in code
-    points. What lies between the matches gives their places."""
+    points. What lies between the matches gives their places. They are added up
+    in blocks of about the root of their number and then block by block, as an
+    array is copied whenever it grows."""
     none = F.expr("CAST(array() AS array<struct<start:int,end:int,found:string>>)")
 
+    def span(start: Column, end: Column, found: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), found.alias("found"))
+
     def add(so_far: Column, pair: Column) -> Column:
         start = so_far["at"] + F.length(pair["between"])
         end = start + F.length(pair["found"])
-        span = F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), F.concat(so_far["spans"], F.array(span(start, end, pair["found"]))).alias("spans"))
+
+    def join(so_far: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: span(s["start"] + so_far["at"], s["end"] + so_far["at"], s["found"]))
+        return F.struct((so_far["at"] + block["at"]).alias("at"), F.concat(so_far["blocks"], F.array(moved)).alias("blocks"))
+
+    def placed(pairs: Column) -> Column:
+        step = F.ceil(F.sqrt(F.size(pairs))).cast("int")
+        blocks = F.transform(
+            F.sequence(F.lit(1), F.size(pairs), step),
+            lambda i: F.aggregate(F.slice(pairs, i, step), F.struct(F.lit(0).alias("at"), none.alias("spans")), add),
+        )
+        return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.slice(F.array(none), 1, 0).alias("blocks")), join, lambda done: F.flatten(done["blocks"]))
 
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.zip_with(found, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), lambda f, b: F.struct(b.alias("between"), f.alias("found")))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    pairs = F.transform(  # in an array of one, so that the matches are found once
+        F.array(found), lambda f: F.zip_with(f, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(f)), lambda f, b: F.struct(b.alias("between"), f.alias("found")))
+    )
+    return F.when(text.rlike(pattern), F.transform(pairs, placed)[0]).otherwise(none)
 
 
 def upper_tail(z: str) -> Column:

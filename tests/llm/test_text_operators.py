@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import tracemalloc
 import zlib
 from collections import Counter
@@ -131,6 +132,17 @@ def test_random_strings_are_told_from_patterned_ones(spark):
     assert len(hit & set(range(50))) >= 45 and not hit & set(range(50, 100))
 
 
+def test_text_with_very_many_hashes(spark):
+    draw = random.Random(8)
+    made_up = [f"{draw.getrandbits(64):016x}" for _ in range(100_000)]
+    began = time.monotonic()
+    (row,) = secrets.secret_spans(spark.createDataFrame([(1, "é " + " ".join(made_up))], "doc_id long, text string")).selectExpr(
+        "size(secrets) AS n", "secrets[0] AS first", "secrets[99999] AS last"
+    ).collect()
+    assert (row.n, tuple(row.first), tuple(row.last)) == (100_000, (2, "hex", 18), (2 + 99_999 * 17, "hex", 18 + 99_999 * 17))
+    assert time.monotonic() - began < 60
+
+
 def test_repeated_passages_leave_one_copy(docs, texts):
     found = {r.doc_id: r for r in lines.remove_repeated_passages(docs).collect()}
     assert len(found) == len(texts)
