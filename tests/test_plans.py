@@ -8,7 +8,7 @@ import pytest
 
 from rebuyer.operators import activity, demographics
 from rebuyer.plans import jobs
-from rebuyer.plans.features import build_features
+from rebuyer.plans.features import FeatureTables, build_features
 from rebuyer.schemas import USER_LOG_SCHEMA
 from rebuyer.sources.staging import stage
 from rebuyer.sources.tables import profiles, read_table
@@ -119,3 +119,17 @@ def test_pairs_of_a_hot_seller_are_split_in_the_join(spark, scratch):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     assert len(got) == len(rows) and all(r["gender"] == 0 for r in got if r["seller_id"] == 1)
     assert "skew=true" in plan
+
+
+def test_two_populations_share_one_pass_over_the_log(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    log, info, train, test = (read_table(spark, folder, n) for n in ("user_log", "user_info", "train_pairs", "test_pairs"))
+    tables = FeatureTables(log, info, train, os.path.join(scratch, "train"))
+    other = tables.for_population(test, os.path.join(scratch, "test"))
+
+    def rows(df) -> list[list[str]]:
+        return sorted([f"{v:.10g}" if isinstance(v, float) else str(v) for v in row] for row in df.collect())
+
+    for name, found, pairs in (("one", other, test), ("two", tables, train)):
+        assert rows(found.own_features()) == rows(build_features(log, info, pairs, stage_dir=os.path.join(scratch, name)))
+    assert not {"activity_cube", "pair_totals", "category_stats"} & set(os.listdir(os.path.join(scratch, "test")))
