@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rebuyer.functions.expressions import count_where, is_action
+from rebuyer.operators.activity import may_match
 from rebuyer.schemas import PURCHASE
 
 
@@ -24,8 +25,9 @@ def orphan_candidates(log: DataFrame, user_info: DataFrame, train: DataFrame, te
     has no profile, with the pair's log rows and purchases."""
     cand = role_candidates(train, test)
     pairs = cand.select("user_id", "seller_id").distinct()
+    # added up before the join, which then sorts a row per pair, not the log
     history = (
-        log.join(pairs, ["user_id", "seller_id"], "left_semi")
+        may_match(log, pairs)
         .groupBy("user_id", "seller_id")
         .agg(F.count("*").alias("log_rows"), count_where(is_action(PURCHASE)).alias("purchases"))
     )

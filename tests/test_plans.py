@@ -7,6 +7,7 @@ import os
 import pytest
 
 from rebuyer.operators import activity, demographics
+from rebuyer.operators.quality import orphan_candidates
 from rebuyer.plans import jobs
 from rebuyer.plans.features import FeatureTables, build_features
 from rebuyer.schemas import USER_LOG_SCHEMA
@@ -133,3 +134,15 @@ def test_two_populations_share_one_pass_over_the_log(spark, data_root, scratch):
     for name, found, pairs in (("one", other, test), ("two", tables, train)):
         assert rows(found.own_features()) == rows(build_features(log, info, pairs, stage_dir=os.path.join(scratch, name)))
     assert not {"activity_cube", "pair_totals", "category_stats"} & set(os.listdir(os.path.join(scratch, "test")))
+
+
+def test_orphan_check_adds_up_the_log_before_it_is_joined(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    tables = [read_table(spark, folder, n) for n in ("user_log", "user_info", "train_pairs", "test_pairs")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joins = [line for line in _plan(orphan_candidates(*tables)).split("\n") if "SortMergeJoin" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert joins and not any("LeftSemi" in line for line in joins)
