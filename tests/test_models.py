@@ -19,6 +19,7 @@ from rebuyer.models.learners import (
     KernelSvmSettings,
     fit_kernel_svm,
     fit_random_forest,
+    forest_partitions,
     logistic_learner,
     rf_score,
     svm_score,
@@ -138,3 +139,7 @@ def test_learners_side_by_side(spark, planted, scratch):
     assert sorted((r["fold"], r["learner"]) for r in rows) == [(f, m) for f in range(5) for m in ("exact_svm", "logistic")]
     auc = {m: sum(r["holdout_auc"] for r in rows if r["learner"] == m) / 5 for m in ("exact_svm", "logistic")}
     assert auc["exact_svm"] > auc["logistic"]  # no line separates the ring
+
+
+def test_forest_partitions_follow_cores_then_rows():
+    assert [forest_partitions(n, 12) for n in (0, 9_000, 45_000, 3_000_000, 50_000_000)] == [1, 1, 5, 12, 50]
