@@ -1,11 +1,10 @@
 """A compact n-gram trie in Elias-Fano coded levels.
 
-Each level holds, in order, the number of the context node times the size of
-the vocabulary plus the word that follows it. These numbers only grow, so one
-Elias-Fano sequence holds both which children a node has and what they are.
-Beside each entry stand one byte for its score and one for the weight of what
-is not below it. A level is one block of bytes and is read where it lies, in a
-memory-mapped file.
+Each level holds, in order, the number of the context node times a fixed size
+plus the word that follows it. These numbers only grow, so one Elias-Fano
+sequence holds both which children a node has and what they are. Beside each
+entry stand its values, in as many bytes as the largest needs. A level is one
+block of bytes and is read where it lies, in a memory-mapped file.
 """
 
 from __future__ import annotations
@@ -15,22 +14,13 @@ import tempfile
 
 import numpy as np
 
-#: Scores are logarithms to base 10, stored in steps of 1/STEPS.
-STEPS, LOWEST = 32, -3.0
+WORD_BITS = 20
+_WORD = (1 << WORD_BITS) - 1
 _ALIGN = 64
 
 
-def quantised(score: np.ndarray) -> np.ndarray:
-    """Scores as bytes, from LOWEST up in steps."""
-    return np.clip(np.round((score - LOWEST) * STEPS), 0, 255).astype(np.uint8)
-
-
-def restored(code: np.ndarray) -> np.ndarray:
-    return code / STEPS + LOWEST
-
-
-def pack_level(keys: np.ndarray, score: np.ndarray, rest: np.ndarray) -> bytes:
-    """One level from sorted distinct keys and the two scores of each."""
+def pack_level(keys: np.ndarray, *values: np.ndarray) -> bytes:
+    """One level from sorted distinct keys and any whole numbers of each."""
     n, top = keys.size, int(keys[-1]) if keys.size else 0
     low_bytes = 1
     while low_bytes < 4 and top >> (8 * low_bytes) > 4 * max(n, 1):
@@ -40,9 +30,10 @@ def pack_level(keys: np.ndarray, score: np.ndarray, rest: np.ndarray) -> bytes:
     bits[high + np.arange(n)] = 1  # entry i of bucket h is bit i + h
     upper = np.packbits(bits, bitorder="little")
     lower = (keys & ((1 << (8 * low_bytes)) - 1)).astype(f"<u{low_bytes}")
-    header = np.array([n, low_bytes, upper.size], np.int64)
+    values = [v.astype(np.min_scalar_type(int(v.max(initial=0)))) for v in values]
+    header = np.array([n, low_bytes, upper.size, *[v.itemsize for v in values]], np.int64)
     out = b""
-    for piece in (header, upper, lower, quantised(score), quantised(rest)):
+    for piece in (np.r_[header.size, header], upper, lower, *values):
         out += piece.tobytes()
         out += bytes(-len(out) % _ALIGN)
     return out
@@ -52,84 +43,58 @@ class Level:
     """A packed level, read in place."""
 
     def __init__(self, data: memoryview):
-        self.size, self.low_bytes, upper = map(int, np.frombuffer(data, np.int64, 3))
-        at = _ALIGN
+        header = np.frombuffer(data, np.int64, int(np.frombuffer(data, np.int64, 1)[0]), 8)
+        self.size, self.low_bytes, upper, *widths = header.tolist()
+        at = -(-(header.nbytes + 8) // _ALIGN) * _ALIGN
         pieces = []
-        for kind, n in ((np.uint64, upper // 8), (f"<u{self.low_bytes}", self.size), (np.uint8, self.size), (np.uint8, self.size)):
+        for kind, n in ((np.uint64, upper // 8), (f"<u{self.low_bytes}", self.size), *[(f"<u{w}", self.size) for w in widths]):
             pieces.append(np.frombuffer(data, kind, n, at))
             at += -(-pieces[-1].nbytes // _ALIGN) * _ALIGN
-        self.upper, self.lower, self.score, self.rest = pieces
-        # zeros before each 64 bits, to find where a bucket begins
-        self.zeros = np.r_[0, np.cumsum(64 - np.bitwise_count(self.upper).astype(np.int64))]
-
-    def _bucket_start(self, bucket: np.ndarray) -> np.ndarray:
-        """Entries before each bucket: the ones before its opening zero."""
-        block = np.searchsorted(self.zeros, bucket, "left") - 1
-        block = np.clip(block, 0, self.upper.size - 1)
-        left = bucket - self.zeros[block]  # this many zeros into the block
-        bits = np.unpackbits(self.upper[block].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        place = (np.cumsum(1 - bits, 1, dtype=np.uint8) < left[:, None]).sum(1)
-        start = block * 64 + place - bucket + 1
-        return np.where(bucket == 0, 0, np.where(bucket > self.zeros[-1], self.size, np.minimum(start, self.size)))
+        self.upper, self.lower, *self.values = pieces
+        # entry i of bucket h is bit i + h, so bucket h begins behind zero h - 1
+        zeros = np.flatnonzero(np.unpackbits(self.upper.view(np.uint8), bitorder="little") == 0)
+        self.starts = np.r_[0, zeros - np.arange(zeros.size)]
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key, or -1: the successor of its low part within
         its bucket, if that is equal."""
         if not self.size or not keys.size:
             return np.full(keys.size, -1)
-        bucket, low = keys >> (8 * self.low_bytes), keys & ((1 << (8 * self.low_bytes)) - 1)
-        distinct, place = np.unique(bucket, return_inverse=True)
-        a, end = self._bucket_start(distinct)[place], self._bucket_start(distinct + 1)[place]
+        bucket, low = keys >> (8 * self.low_bytes), (keys & ((1 << (8 * self.low_bytes)) - 1)).astype(self.lower.dtype)
+        bucket = np.minimum(bucket, self.starts.size - 2)  # the last one is empty
+        a, end = self.starts[bucket], self.starts[bucket + 1]
+        left = np.flatnonzero(a < end)
         b = end.copy()
-        while (a < b).any():
-            middle = (a + b) // 2
-            less = (a < b) & (self.lower[np.minimum(middle, self.size - 1)] < low)
-            b = np.where((a < b) & ~less, middle, b)
-            a = np.where(less, middle + 1, a)
+        while left.size:  # halve what is still open
+            middle = (a[left] + b[left]) // 2
+            less = self.lower[middle] < low[left]
+            a[left[less]] = middle[less] + 1
+            b[left[~less]] = middle[~less]
+            left = left[a[left] < b[left]]
         hit = (a < end) & (self.lower[np.minimum(a, self.size - 1)] == low)
         return np.where(hit, a, -1)
 
 
 class Trie:
-    """Scores of words after up to two words, from packed levels."""
+    """How often words follow contexts. A key has the word in its lower
+    WORD_BITS bits and the context above them: the first level holds the
+    contexts, the second the words after each."""
 
-    def __init__(self, vocabulary: int, levels: list[bytes]):
-        self.vocabulary = vocabulary
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        nodes, node = np.unique(keys >> WORD_BITS, return_inverse=True)
+        levels = [pack_level(nodes), pack_level((node << WORD_BITS) + (keys & _WORD), counts)]
         with tempfile.TemporaryFile() as file:  # gone from the disk when the map is closed
             file.write(b"".join(levels))
             file.flush()
             self.map = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        view, at, self.levels = memoryview(self.map), 0, []
-        for level in levels:
-            self.levels.append(Level(view[at : at + len(level)]))
-            at += len(level)
-
-    def gains(self, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """For each word, by how much its context changes the logarithm of its
-        probability. ``ids`` are places in the vocabulary, -1 for other words;
-        ``first`` marks the first word of each text.
-
-        The first level holds the words themselves. If a longer context does not
-        have the word below it, its remaining weight counts and the next shorter
-        context is asked."""
-        out = np.zeros(ids.size)
-        before = np.r_[-1, ids[:-1]]
-        before[first] = -1
-        one, two, three = self.levels
-        near = np.flatnonzero(before >= 0)
-        node = np.full(ids.size, -1)
-        known = near[ids[near] >= 0]
-        node[known] = two.find(before[known] * self.vocabulary + ids[known])
-        out[near] = restored(one.rest[before[near]])
-        held = np.flatnonzero(node >= 0)
-        out[held] = restored(two.score[node[held]])
-        context = np.r_[-1, node[:-1]]
-        context[first] = -1
-        far = np.flatnonzero(context >= 0)
-        known = far[ids[far] >= 0]
-        leaf = np.full(ids.size, -1)
-        leaf[known] = three.find(context[known] * self.vocabulary + ids[known])
-        out[far] += restored(two.rest[context[far]])
-        held = np.flatnonzero(leaf >= 0)
-        out[held] = restored(three.score[leaf[held]])
+        view = memoryview(self.map)
+        self.contexts, self.words = Level(view[: len(levels[0])]), Level(view[len(levels[0]) :])
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """The count of each key, 0 for those that are not in the trie."""
+        out = np.zeros(keys.size, np.int64)
+        node = self.contexts.find(keys >> WORD_BITS)
+        known = np.flatnonzero(node >= 0)
+        place = self.words.find((node[known] << WORD_BITS) + (keys[known] & _WORD))
+        out[known[place >= 0]] = self.words.values[0][place[place >= 0]]
         return out

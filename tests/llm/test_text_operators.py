@@ -230,6 +230,24 @@ def test_word_scores(docs, texts):
         assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own))
 
 
+def test_context_scores_use_every_ngram(spark):
+    # made up: one word fills the table, and what follows "rare" stands there once
+    rows = [(i, "the " * 40 + f"w{i}") for i in range(300)] + [(300, "rare words count"), (301, "Rare words count"), (302, "words rare count"), (303, None)]
+    tokens = {i: [*WORD.findall(lower(t)), None] for i, t in rows}
+    seen = Counter(tuple(own[j : j + n]) for i, own in tokens.items() if i != 301 for n in (1, 2, 3) for j in range(len(own) - n + 1))
+    total, distinct = sum(n for g, n in seen.items() if len(g) == 1), sum(len(g) == 1 for g in seen)
+
+    def probability(word, before):
+        if not before:
+            return (seen[(word,)] + 1) / (total + distinct + 1)
+        prior = ngrams.PRIOR[len(before) - 1]
+        return (seen[(*before, word)] + prior * probability(word, before[1:])) / (seen[before] + prior)
+
+    found = {r.doc_id: r.score for r in ngrams.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") != 301).collect()}
+    for i, own in tokens.items():
+        assert found[i] == pytest.approx(sum(math.log10(probability(w, tuple(own[max(0, j - 2) : j]))) for j, w in enumerate(own)))
+
+
 def test_held_out_languages_and_quality(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
